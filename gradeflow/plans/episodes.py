@@ -11,6 +11,7 @@ from gradeflow.operators.joins import broadcast_if_small
 from gradeflow.operators.ordering import number_rows, top_per_group
 from gradeflow.operators.render import render_results as render_feedback
 from gradeflow.plans.grading import Grading, grading
+from gradeflow.session import scratch_path
 
 # Sections of the prompt shown to the model, in order.
 PROMPT_CLOSING = "Return the corrected SQL:"
@@ -256,10 +257,9 @@ def next_step_prompts(spark: SparkSession, root: str, out_path: str | None = Non
     out = eps.select("episode_id", "model", "task_name",
                      (F.col("step_number") + 1).cast("int").alias("next_step"),
                      prompt_text().alias("prompt"))
-    if out_path:
-        out.write.mode("overwrite").parquet(out_path)
-        out = spark.read.parquet(out_path)
-    return out
+    out_path = out_path or scratch_path(spark, "next-prompts")
+    out.write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
 
 
 def run_log_lines(g: Grading, env: str) -> DataFrame:
@@ -308,10 +308,11 @@ def run_log_lines(g: Grading, env: str) -> DataFrame:
         "episode_id", F.col("line_no").cast("int").alias("line_no"), "line")
 
 
-def export_run_log(spark: SparkSession, root: str, out_path: str,
-                   env: str = "sql-repair-env") -> DataFrame:
+def export_run_log(spark: SparkSession, root: str, out_path: str | None = None,
+                   env: str = "local") -> DataFrame:
     """Write the run log as a text folder (episodes in id order, SUMMARY last) and return its rows."""
     lines = run_log_lines(grading(spark, root), env)
+    out_path = out_path or scratch_path(spark, "run-log")
     staged = f"{out_path.rstrip('/')}/rows"
     lines.write.mode("overwrite").parquet(staged)
     rows = spark.read.parquet(staged)

@@ -7,6 +7,7 @@ must be a shared file system; the library never invents a machine-local one.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -47,6 +48,10 @@ def checkpoint_dir(spark: SparkSession) -> str:
             configured = spark.conf.get("spark.checkpoint.dir")
         except Exception:
             configured = None
+    if not configured and sc.master.startswith("local"):
+        # A local-mode session is its own cluster: a fresh folder on this
+        # machine is shared by every task.
+        configured = tempfile.mkdtemp(prefix="gradeflow-checkpoints-")
     if not configured:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

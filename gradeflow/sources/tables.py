@@ -27,10 +27,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 class Tables:
     """Lazy, memoized access to the tables of one folder: ``Tables(spark, root).payments``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str,
+                 overrides: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root
-        self._frames: dict[str, DataFrame] = {}
+        self._frames: dict[str, DataFrame] = dict(overrides or {})
 
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in TABLE_DDL:
@@ -68,12 +69,7 @@ def load_tables(spark: SparkSession, root: str, names: list[str] | None = None
     """
     names = list(names or TABLE_DDL)
     isolated = spark.newSession()
-    for key, value in spark.conf.getAll.items() if hasattr(spark.conf, "getAll") else []:
-        if key.startswith("spark.sql."):
-            try:
-                isolated.conf.set(key, value)
-            except Exception:
-                pass
+    isolated.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
     reports = []
     for name in names:
         verify_schema(spark, root, name)
