@@ -24,8 +24,13 @@ from gradeflow.sources.tables import Tables
 class Grading:
     """Lazily built stages of the grading job for one folder of tables."""
 
-    def __init__(self, tables: Tables):
+    def __init__(self, tables: Tables, resolved: DataFrame | None = None,
+                 scoped_cells: bool = False):
+        """``resolved`` reuses a task resolution computed once (for repeated batches);
+        ``scoped_cells`` reads only the result cells of the attempts in scope."""
         self.t = tables
+        self._resolved = resolved
+        self._scoped_cells = scoped_cells
 
     @cached_property
     def attempts(self) -> DataFrame:
@@ -37,8 +42,17 @@ class Grading:
 
     @cached_property
     def resolved(self) -> DataFrame:
+        if self._resolved is not None:
+            return self._resolved
         return ep.resolve_tasks(self.t.episodes, self.t.repair_tasks)
 
+    @cached_property
+    def cells(self) -> DataFrame:
+        if not self._scoped_cells:
+            return self.t.result_cells
+        ids = self.attempts.select("attempt_id")
+        return self.t.result_cells.join(ids, "attempt_id", "left_semi")
+
     @cached_property
     def with_task(self) -> DataFrame:
         """Distinct attempts whose episode resolves to a task."""
@@ -51,11 +65,11 @@ class Grading:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return compare.row_counts(self.executed, self.t.result_cells, self.t.golden_cells)
+        return compare.row_counts(self.executed, self.cells, self.t.golden_cells)
 
     @cached_property
     def comparison(self) -> tuple[DataFrame, DataFrame]:
-        return compare.compare_results(self.counts, self.t.result_cells, self.t.golden_cells)
+        return compare.compare_results(self.counts, self.cells, self.t.golden_cells)
 
     @cached_property
     def scored(self) -> DataFrame:

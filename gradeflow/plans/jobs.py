@@ -10,11 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gradeflow.operators.compare import mismatched_cells
+from gradeflow.operators.episodes import resolve_tasks
 from gradeflow.operators.ordering import number_rows
 from gradeflow.plans.grading import Grading
 from gradeflow.sources.schemas import schema_of
 from gradeflow.session import scratch_path
 from gradeflow.sources.tables import Tables
+from gradeflow.streaming.state_store import CANDIDATE_COLUMNS, EpisodeStateStore
 
 ATTEMPT_COLUMNS = [f.name for f in schema_of("attempts").fields]
 
@@ -105,3 +107,25 @@ def snapshot_payments(spark: SparkSession, root: str, out_path: str | None = Non
     path = out_path or scratch_path(spark, "payments-snapshot")
     snap = snapshot_result(p, [F.col("amount").desc()], path, "payment_id")
     return snap.select("payment_id", "pos", "amount")
+
+
+def upsert_episode_state(spark: SparkSession, root: str, out_path: str | None = None
+                         ) -> DataFrame:
+    """Maintain the episode-state table by merging one UTC day of logged attempts at a time.
+
+    Scoring depends only on each attempt and the static tables, so the log is
+    scored in one pass and checkpointed; the state is then maintained day by
+    day in logging order, each merge touching only the episodes in that day's
+    batch (see ``EpisodeStateStore``).  Re-applying a day rewrites the same
+    version.  Returns the state after the last day.
+    """
+    t = Tables(spark, root)
+    resolved = resolve_tasks(t.episodes, t.repair_tasks).checkpoint(eager=True)
+    g = Grading(t, resolved=resolved)
+    scored = (g.scored.withColumn("_day", utc_day("logged_at"))
+              .select("_day", *CANDIDATE_COLUMNS).checkpoint(eager=True))
+    days = [r["_day"] for r in scored.select("_day").distinct().orderBy("_day").collect()]
+    store = EpisodeStateStore(spark, out_path or scratch_path(spark, "episode-state"), resolved)
+    for version, day in enumerate(days):
+        store.apply(scored.where(F.col("_day") == F.lit(day)).drop("_day"), version)
+    return store.state()
