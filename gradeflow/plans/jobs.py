@@ -13,12 +13,12 @@ from gradeflow.operators.compare import mismatched_cells
 from gradeflow.operators.episodes import resolve_tasks
 from gradeflow.operators.ordering import number_rows
 from gradeflow.plans.grading import Grading
-from gradeflow.sources.schemas import schema_of
+from gradeflow.sources.schemas import column_names
 from gradeflow.session import scratch_path
 from gradeflow.sources.tables import Tables
 from gradeflow.streaming.state_store import CANDIDATE_COLUMNS, EpisodeStateStore
 
-ATTEMPT_COLUMNS = [f.name for f in schema_of("attempts").fields]
+ATTEMPT_COLUMNS = column_names("attempts")
 
 
 def utc_day(ts: str) -> F.Column:

@@ -78,7 +78,12 @@ def schema_of(name: str) -> StructType:
     return StructType.fromDDL(TABLE_DDL[name])
 
 
+def column_names(name: str) -> list[str]:
+    """Declared column names of a table, in order (no session needed)."""
+    return [part.split()[0] for part in TABLE_DDL[name].split(",")]
+
+
 def required_columns(name: str) -> list[str]:
     """Declared columns of ``name`` that must never be NULL, in declared order."""
     optional = NULLABLE_COLUMNS.get(name, set())
-    return [f.name for f in schema_of(name).fields if f.name not in optional]
+    return [c for c in column_names(name) if c not in optional]
