@@ -21,7 +21,8 @@ FLOOR_REWARD = 0.001
 SUCCESS_THRESHOLD = 0.8
 
 
-def resolve_tasks(episodes: DataFrame, catalog: DataFrame) -> DataFrame:
+def resolve_tasks(episodes: DataFrame, catalog: DataFrame,
+                  catalog_small: bool | None = None) -> DataFrame:
     """Give each distinct request its task: by exact name, else seed mod n, else session rotation.
 
     Returns episode_id, session_id, requested_at, model, task_id, task_name,
@@ -30,7 +31,8 @@ def resolve_tasks(episodes: DataFrame, catalog: DataFrame) -> DataFrame:
     (requested_at, episode_id) from 0.
     """
     eps = episodes.dropDuplicates(["episode_id"])
-    tasks = broadcast_if_small(catalog.select("task_id", "task_name", "difficulty"))
+    tasks = broadcast_if_small(catalog.select("task_id", "task_name", "difficulty"),
+                               small=catalog_small)
     n_tasks = catalog.select(F.count(F.lit(1))).scalar()
     by_name = tasks.select(F.col("task_name").alias("_name"), F.col("task_id").alias("_named_id"))
     eps = eps.join(by_name, eps["task_name"] == by_name["_name"], "left").drop("_name")

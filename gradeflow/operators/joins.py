@@ -10,8 +10,19 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Mark ``df`` for broadcast only after counting it; larger inputs stay shuffle-joined."""
-    if df.count() <= limit:
-        return F.broadcast(df)
-    return df
+def broadcast_if_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT,
+                       small: bool | None = None) -> DataFrame:
+    """Mark ``df`` for broadcast only when it is known to be small; larger inputs stay shuffle-joined.
+
+    ``small`` may carry a bound already proven for a table ``df`` is derived
+    from (an aggregate or projection never has more rows than its input);
+    otherwise ``df`` is counted.
+    """
+    if small is None:
+        small = df.count() <= limit
+    return F.broadcast(df) if small else df
+
+
+def is_small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> bool:
+    """Whether ``df`` has at most ``limit`` rows (a bound for everything derived from it)."""
+    return df.count() <= limit

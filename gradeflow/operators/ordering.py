@@ -21,10 +21,6 @@ from pyspark.sql import functions as F
 
 from gradeflow.session import checkpoint_dir
 
-# Upper bound on per-(partition, group) summary rows that are broadcast.
-SUMMARY_BROADCAST_ROWS = 1_000_000
-
-
 def _sort_columns(order: list[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 
@@ -54,7 +50,8 @@ def number_rows(df: DataFrame, order: list[Column | str], by: list[str] | tuple
         Window.unboundedPreceding, -1)
     summary = summary.withColumn("_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0)))
     summary = summary.drop("_n")
-    if not by or summary.count() <= SUMMARY_BROADCAST_ROWS:
+    if not by:
+        # At most one row per partition: a proven bound.
         summary = F.broadcast(summary)
     s = summary.alias("_s")
     t = tagged.alias("_t")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.text import clean_query, first_line, syntax_valid
 from gradeflow.operators import compare, episodes as ep
+from gradeflow.operators.joins import is_small
 from gradeflow.operators.ordering import top_per_group
 from gradeflow.operators.render import render_results as render_feedback
 from gradeflow.operators.scoring import score
@@ -40,6 +41,11 @@ class Grading:
             "model_failed": F.col("reply").isNull(),
         })
 
+    @cached_property
+    def golden_small(self) -> bool:
+        """One count of the expected cells bounds every table derived from them."""
+        return is_small(self.t.golden_cells)
+
     @cached_property
     def resolved(self) -> DataFrame:
         if self._resolved is not None:
@@ -65,11 +71,13 @@ class Grading:
 
     @cached_property
     def counts(self) -> DataFrame:
-        return compare.row_counts(self.executed, self.cells, self.t.golden_cells)
+        return compare.row_counts(self.executed, self.cells, self.t.golden_cells,
+                                  self.golden_small)
 
     @cached_property
     def comparison(self) -> tuple[DataFrame, DataFrame]:
-        return compare.compare_results(self.counts, self.cells, self.t.golden_cells)
+        return compare.compare_results(self.counts, self.cells, self.t.golden_cells,
+                                       self.golden_small)
 
     @cached_property
     def scored(self) -> DataFrame:
@@ -123,7 +131,7 @@ def compare_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def align_results(spark: SparkSession, root: str) -> DataFrame:
     """Result rows paired with expected rows by position, with their column-name sets."""
     g = grading(spark, root)
-    return compare.align_results(g.executed, g.t.result_cells, g.t.golden_cells)
+    return compare.align_results(g.executed, g.t.result_cells, g.t.golden_cells, g.golden_small)
 
 
 def compare_cells(spark: SparkSession, root: str) -> DataFrame:
