@@ -30,7 +30,7 @@ def resolve_tasks(episodes: DataFrame, catalog: DataFrame,
     of catalog tasks; rotation numbers a session's rotation-branch requests by
     (requested_at, episode_id) from 0.
     """
-    eps = episodes.dropDuplicates(["episode_id"])
+    eps = episodes.distinct()
     tasks = broadcast_if_small(catalog.select("task_id", "task_name", "difficulty"),
                                small=catalog_small)
     n_tasks = catalog.select(F.count(F.lit(1))).scalar()

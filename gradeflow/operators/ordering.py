@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.session import checkpoint_dir
 
+
 def _sort_columns(order: list[Column | str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() if isinstance(c, str) else c for c in order]
 

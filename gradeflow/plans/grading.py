@@ -36,7 +36,7 @@ class Grading:
     @cached_property
     def attempts(self) -> DataFrame:
         """Distinct attempts (exact copies share attempt_id) with the cleaned query."""
-        return self.t.attempts.dropDuplicates(["attempt_id"]).withColumns({
+        return self.t.attempts.distinct().withColumns({
             "query": clean_query(F.col("reply")),
             "model_failed": F.col("reply").isNull(),
         })

@@ -32,7 +32,7 @@ def split_attempts(attempts: DataFrame, episodes: DataFrame) -> tuple[DataFrame,
     A row is quarantined as 'unknown_episode' when its episode has no request
     row, else as 'bad_seq' when its seq is below 1.
     """
-    distinct = attempts.dropDuplicates(["attempt_id"])
+    distinct = attempts.distinct()
     known = episodes.select("episode_id").distinct().withColumn("_known", F.lit(True))
     marked = distinct.join(known, "episode_id", "left")
     reason = (F.when(F.col("_known").isNull(), F.lit("unknown_episode"))
