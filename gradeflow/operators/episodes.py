@@ -56,7 +56,7 @@ def resolve_tasks(episodes: DataFrame, catalog: DataFrame,
 
 
 def assign_tasks(episodes: DataFrame, catalog: DataFrame) -> DataFrame:
-    """Contract view of ``resolve_tasks``."""
+    """Report columns of ``resolve_tasks``: episode, session, model, task, difficulty, branch."""
     return resolve_tasks(episodes, catalog).select(
         "episode_id", "session_id", "model", "task_id", "difficulty", "branch")
 

@@ -7,6 +7,7 @@ from gradeflow.plans.business import entity_totals, period_totals, segment_listi
 
 
 def test_segment_listing(spark):
+    # Names and salaries below are made up for these tests.
     emp = spark.createDataFrame([
         (1, "Alice", "Chen", "Engineering", 120000.0), (2, "Bob", "Martin", "Engineering", 95000.0),
         (3, "Carol", "Singh", "Marketing", 88000.0), (4, "David", "Park", "Engineering", 140000.0),

@@ -84,6 +84,7 @@ def test_trim_stops_after_exact_match(spark):
 
 
 def test_normalize_response_shapes(spark):
+    # Response bodies made up for this test, including truncated and non-JSON ones.
     payloads = ['{"reward": {"total": 0.5}, "done": false}', '{"reward": 0.8, "done": true}',
                 '{"reward": 0, "done": false}', '{"reward": null, "info": {"execution_error": "boom"}}',
                 '{"reward": " 0.2 "}', '{"reward": "n/a"}', '<html>502</html>', '', '{"reward":',
