@@ -128,11 +128,20 @@ def paired_cells(actual_named: DataFrame, expected_named: DataFrame) -> DataFram
     return pairs.withColumn("mismatch", cell_mismatch())
 
 
-def render_value(df: DataFrame, prefix: str, target: str) -> DataFrame:
-    """Add ``target``: a cell value as text (int digits, float repr, text, 'None')."""
+def render_value(df: DataFrame, prefix: str, target: str, split: bool = False) -> DataFrame:
+    """Add ``target``: a cell value as text (int digits, float repr, text, 'None').
+
+    With ``split`` (for inputs that are cheap to read twice, such as a table
+    scan), the float rendering runs only on float cells and the rest are
+    rendered directly; the two parts are concatenated.
+    """
+    kind = F.col(f"{prefix}kind")
+    if split:
+        floats = with_float_repr(df.where(kind == "float"), f"{prefix}f64", target)
+        others = df.where(~kind.eqNullSafe("float")).withColumn(target, _as_text(prefix))
+        return floats.unionByName(others)
     tmp = f"_{prefix}repr"
     df = with_float_repr(df, f"{prefix}f64", tmp)
-    kind = F.col(f"{prefix}kind")
     text = F.when(kind == "float", F.col(tmp)).otherwise(_as_text(prefix))
     return df.withColumn(target, text).drop(tmp)
 

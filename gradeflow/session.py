@@ -2,7 +2,8 @@
 
 Jobs that cut lineage (positions over sorted results, hierarchy walks, stream
 state) write to the folder named by ``spark.checkpoint.dir``.  On a cluster this
-must be a shared file system; the library never invents a machine-local one.
+must be a shared file system; only a local-mode session, which is its own
+cluster, gets a temporary folder when the setting is absent.
 """
 
 from __future__ import annotations
@@ -13,12 +14,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are written for: UTC session time, adaptive execution with
-# skew-join splitting and partition coalescing, and Arrow for pandas exchange.
+# partition coalescing and skew-join splitting (forced even where the split
+# adds a shuffle, since joins keyed by one attempt or episode can be hot), and
+# Arrow for pandas exchange.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",

@@ -15,6 +15,7 @@ def spark():
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.adaptive.enabled", "true")
+               .config("spark.sql.adaptive.forceOptimizeSkewedJoin", "true")
                .config("spark.checkpoint.dir", checkpoints)
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")

@@ -102,3 +102,23 @@ def test_mismatch_rendering(spark):
                           one("int", i=4, name="z", idx=3)])
     got = sorted(tuple(r) for r in mismatched_cells(pairs).collect())
     assert got == [(1, 1, "v", "1e+16", "1.0"), (1, 1, "z", None, "4")]
+
+
+def test_render_results_text(spark):
+    from gradeflow.operators.render import render_results
+
+    attempts = spark.createDataFrame(
+        [(1, None), (2, "Binder Error: no column x\nLINE 1"), (3, None), (1, None)],
+        "attempt_id bigint, exec_error string")
+    cells = _cells(spark, [
+        one("int", i=7, name="n", idx=1, pos=1), one("float", f=1e16, name="v", idx=2, pos=1),
+        one("text", t="a", name="n", idx=3, pos=1),
+        one("int", i=8, name="n", idx=1, pos=2), one("float", f=0.5, name="v", idx=2, pos=2),
+        one("null", name="n", idx=3, pos=2),
+    ], "attempt_id")
+    got = {r.attempt_id: r.feedback for r in render_results(attempts, cells).collect()}
+    assert got == {
+        1: "n | v\n" + "-" * 40 + "\na | 1e+16\nNone | 0.5",
+        2: "ERROR: Binder Error: no column x\nLINE 1",
+        3: "(no rows returned)",
+    }
