@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_WS = r"[\s\x{1C}-\x{1F}]"
+from gradeflow.functions.text import py_strip
 
-# A decimal number, or a nan/inf spelling, with optional surrounding white space.
-_NUMBER_TEXT = (rf"(?iU)^{_WS}*[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?"
-                rf"|nan|inf|infinity){_WS}*\z")
+# A decimal number or a nan/inf spelling (tested after white space is stripped).
+_NUMBER_TEXT = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:e[+-]?[0-9]+)?|nan|inf|infinity)$"
 
 # Dekker's splitting constant 2^27 + 1, used for an exact product of two doubles.
 _SPLIT = 134217729.0
@@ -24,14 +23,14 @@ _SPLIT = 134217729.0
 
 def parse_number_text(text: Column) -> Column:
     """Read text as Python's ``float()`` reads a decimal number; NULL when it is not one."""
-    stripped = F.lower(F.regexp_replace(text, rf"(?U)^{_WS}+|{_WS}+\z", ""))
+    stripped = F.lower(py_strip(text))
     unsigned = F.regexp_replace(stripped, r"^[+-]", "")
     negative = stripped.startswith("-")
     value = (F.when(unsigned == "nan", F.lit(float("nan")))
               .when(unsigned.isin("inf", "infinity"),
                     F.when(negative, F.lit(float("-inf"))).otherwise(F.lit(float("inf"))))
               .otherwise(stripped.try_cast("double")))
-    return F.when(text.rlike(_NUMBER_TEXT), value)
+    return F.when(stripped.rlike(_NUMBER_TEXT), value)
 
 
 def with_fixed(df: DataFrame, source: str, target: str, digits: int) -> DataFrame:

@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Unicode white space as Python's str.strip() sees it: Java's Unicode \s plus
-# the four ASCII information separators (U+001C..U+001F).
-_WS = r"[\s\x{1C}-\x{1F}]"
-_STRIP = rf"(?U)^{_WS}+|{_WS}+\z"
+# The characters Python's str.strip() removes (str.isspace): tab, line feed,
+# vertical tab, form feed, carriage return, U+001C..U+001F, space, U+0085,
+# U+00A0, U+1680, U+2000..U+200A, U+2028, U+2029, U+202F, U+205F, U+3000.
+WHITESPACE = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680"
+              "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+              "\u2028\u2029\u202f\u205f\u3000")
 
 # Code-fence openers removed from the front of a reply, tested in this order,
 # each on the text left by the previous one; then one closing fence is removed.
@@ -28,7 +30,7 @@ FALLBACK_QUERY = "SELECT 1"
 
 def py_strip(col: Column) -> Column:
     """Strip leading and trailing Unicode white space, like Python's ``str.strip()``."""
-    return F.regexp_replace(col, _STRIP, "")
+    return F.btrim(col, F.lit(WHITESPACE))
 
 
 def clean_query(reply: Column) -> Column:
