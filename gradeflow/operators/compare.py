@@ -55,7 +55,8 @@ def row_counts(executed: DataFrame, result_cells: DataFrame, golden: DataFrame,
 
 def named_cells(cells: DataFrame, key: str) -> DataFrame:
     """One cell per (key, pos, lower-cased name), taking the one with the highest col_idx."""
-    value = F.max_by(F.struct(*_VALUE), "col_idx")
+    # col_idx is unique within a position, so the struct maximum is the last column.
+    value = F.max(F.struct("col_idx", *_VALUE))
     return (cells.groupBy(key, "pos", F.lower("col_name").alias("column_name"))
                  .agg(value.alias("v"))
                  .select(key, "pos", "column_name", *[F.col(f"v.{c}").alias(c) for c in _VALUE]))
