@@ -6,7 +6,9 @@ Subpackages:
 - ``functions``: column expressions (text cleanup, number rendering, JSON reading).
 - ``operators``: reusable DataFrame operators (positions, hierarchy walks,
   result comparison, scoring, episode bookkeeping, sketches).
-- ``plans``: end-to-end jobs that read tables from a folder and return a DataFrame.
+- ``plans``: end-to-end queries and jobs that read tables from a folder and
+  return a DataFrame (business analyses, grading, episode reports, single
+  relational operators, approximate reports, running submitted SQL).
 - ``streaming``: Structured Streaming versions of the grading and ingest jobs.
 """
 
