@@ -1,4 +1,8 @@
-"""Walks over a parent-pointer hierarchy (``id``, ``parent``) one level at a time.
+"""Walks over a parent-pointer hierarchy (``id``, ``parent``).
+
+``depths_by_jumping`` finds depths and roots in about log2(depth) rounds of
+pointer jumping; ``descend`` walks one level at a time and also builds each
+node's chain of ancestors.
 
 ``descend`` starts from seed nodes and repeatedly joins the child edges to the
 current frontier.  Each level is checkpointed, so lineage stays one level deep
@@ -66,6 +70,49 @@ def descend(nodes: DataFrame, seeds: DataFrame, node: str = "id", parent: str =
     return reached.withColumnRenamed("_node", node)
 
 
+def depths_by_jumping(nodes: DataFrame, node: str = "id", parent: str = "parent",
+                      max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+    """Depth and root of every node reachable from a root, by pointer jumping.
+
+    Each pending node keeps an ancestor pointer and its distance.  A round
+    resolves the nodes whose ancestor is resolved and moves every other
+    pointer to the ancestor's ancestor, doubling the distance, so a tree of
+    depth D needs about log2(D) + 2 rounds.  In a round the shallowest pending
+    reachable node always resolves, so a round that resolves nothing leaves
+    only nodes on or below a loop or a missing manager, which get no row.
+    Pointers into a missing id drop out as soon as they reach it.
+    """
+    checkpoint_dir(nodes.sparkSession)
+    ids = nodes.select(F.col(node).alias("_id"), F.col(parent).alias("_anc"))
+    resolved = ids.where(F.col("_anc").isNull()).select(
+        "_id", F.col("_id").alias("root_id"), F.lit(0).cast("bigint").alias("depth"))
+    resolved = resolved.checkpoint(eager=True)
+    pending = ids.where(F.col("_anc").isNotNull()).select(
+        "_id", "_anc", F.lit(1).cast("bigint").alias("_dist")).checkpoint(eager=True)
+    parts = [resolved]
+    while True:
+        known = resolved.select(F.col("_id").alias("_anc"), F.col("root_id"),
+                                F.col("depth").alias("_d"))
+        step = pending.join(known, "_anc", "left")
+        newly = step.where(F.col("root_id").isNotNull()).select(
+            "_id", "root_id", (F.col("_dist") + F.col("_d")).alias("depth")).checkpoint(eager=True)
+        if newly.count() == 0:
+            break
+        if newly.where(F.col("depth") > max_depth).limit(1).count():
+            raise DepthLimitExceeded(f"hierarchy deeper than {max_depth} levels")
+        parts.append(newly)
+        waiting = step.where(F.col("root_id").isNull()).select("_id", "_anc", "_dist")
+        hop = pending.select(F.col("_id").alias("_anc"), F.col("_anc").alias("_next"),
+                             F.col("_dist").alias("_hop"))
+        jumped = waiting.join(hop, "_anc", "inner").select(
+            "_id", F.col("_next").alias("_anc"), (F.col("_dist") + F.col("_hop")).alias("_dist"))
+        resolved = reduce(DataFrame.unionByName, [resolved, newly]).checkpoint(eager=True)
+        pending = jumped.checkpoint(eager=True)
+    reached = reduce(DataFrame.unionByName, parts)
+    return reached.select(F.col("_id").alias(node), F.col("depth").cast("int").alias("depth"),
+                          "root_id")
+
+
 def roots_of(nodes: DataFrame, node: str = "id", parent: str = "parent") -> DataFrame:
     """Nodes with a NULL parent."""
     return nodes.where(F.col(parent).isNull()).select(node)

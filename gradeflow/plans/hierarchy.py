@@ -17,7 +17,7 @@ def hierarchy_depth(spark: SparkSession, root: str, max_depth: int = h.DEFAULT_M
                     ) -> DataFrame:
     """Distance of each employee from the root of their reporting tree (roots have depth 0)."""
     emp = _employees(spark, root)
-    d = h.depths(emp, "emp_id", "manager_id", max_depth)
+    d = h.depths_by_jumping(emp, "emp_id", "manager_id", max_depth)
     out = d.join(emp.select("emp_id", "first_name", "last_name"), "emp_id")
     return out.select("emp_id", "first_name", "last_name",
                       F.col("depth").cast("int").alias("depth")).orderBy(
@@ -52,5 +52,5 @@ def subtree_rollup(spark: SparkSession, root: str) -> DataFrame:
 def hierarchy_anomalies(spark: SparkSession, root: str) -> DataFrame:
     """Employees that reach no root: their chain hits a missing manager or loops."""
     emp = _employees(spark, root)
-    reached = h.depths(emp, "emp_id", "manager_id")
+    reached = h.depths_by_jumping(emp, "emp_id", "manager_id")
     return h.orphans(emp, reached, "emp_id", "manager_id")

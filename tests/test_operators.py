@@ -50,9 +50,21 @@ def test_hierarchy_depth_chain_and_anomalies(spark):
     assert totals[1] == (4, 15.0) and totals[5] == (0, 5.0) and totals[10] == (1, 21.0)
 
 
+def test_pointer_jumping_equals_level_walk(spark):
+    random.seed(11)
+    rows = [(i, None if i < 3 else random.randint(0, i - 1)) for i in range(400)]
+    rows += [(1000, 1001), (1001, 1000), (1002, 1001), (1003, 5000), (1004, 1003), (1005, 1005)]
+    for nodes in (_forest(spark), spark.createDataFrame(rows, "id bigint, parent bigint")):
+        walk = sorted((r.id, r.depth, r.root_id) for r in h.depths(nodes).collect())
+        jump = sorted((r.id, r.depth, r.root_id) for r in h.depths_by_jumping(nodes).collect())
+        assert jump == walk
+
+
 def test_hierarchy_depth_limit_raises(spark):
     with pytest.raises(h.DepthLimitExceeded):
         h.depths(_forest(spark), max_depth=2)
+    with pytest.raises(h.DepthLimitExceeded):
+        h.depths_by_jumping(_forest(spark), max_depth=2)
 
 
 def test_assign_tasks_branches(spark):
