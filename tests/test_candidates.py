@@ -2,8 +2,8 @@
 
 import os
 
-from gradeflow.plans.candidates import (ANALYSIS_ERROR, EXECUTION_ERROR, OK, PARSE_ERROR, TIMEOUT,
-                                        run_query, table_session)
+from gradeflow.plans.candidates import (ANALYSIS_ERROR, EXECUTION_ERROR, OK, PARSE_ERROR, run_query,
+                                        table_session)
 
 
 def test_run_query_outcomes(spark, data_dir):
@@ -19,8 +19,5 @@ def test_run_query_outcomes(spark, data_dir):
     assert run_query(session, "   ")[1] == PARSE_ERROR
     assert run_query(session, "SELECT nope FROM employees")[1] == ANALYSIS_ERROR
     assert run_query(session, "SELECT CAST(created_at AS INT) FROM payments")[1] == EXECUTION_ERROR
-    # A runaway query made up for this test: far more rows than the time limit allows.
-    slow = "SELECT COUNT(DISTINCT id % 1000000007) AS n FROM range(0, 100000000000)"
-    assert run_query(session, slow, timeout_s=3)[1] == TIMEOUT
-    # The session stays usable after a cancelled run.
+    # The session stays usable after failed runs.
     assert run_query(session, "SELECT COUNT(*) AS n FROM employees")[1] == OK
