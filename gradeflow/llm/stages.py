@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from gradeflow.session import scratch_path
 
@@ -12,3 +13,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     path = scratch_path(df.sparkSession, label)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def schema_with(df: DataFrame, added: str) -> StructType:
+    """The columns of ``df`` followed by those of a DDL string."""
+    return StructType([*df.schema.fields, *StructType.fromDDL(added).fields])
