@@ -239,6 +239,22 @@ def _stragglers(large: DataFrame, found: DataFrame, search_blocks) -> DataFrame:
                   .applyInPandas(search_blocks, "a bigint, b bigint"), "links")
 
 
+def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """Keep one document of each component, that of the smallest ``doc_id``.
+
+    Texts without words and rows without an id stay.  Rows that repeat an id
+    and a text count once; an id stays if any of its texts leads a component.
+    """
+    found = jaccard_components(docs, width, percent).where("doc_id IS NOT NULL")
+    ids = stored(found.groupBy("doc_id").agg(F.max(F.expr("doc_id = component_id")).alias("leads"),
+                                             F.count(F.lit(1)).alias("n")), "ids")
+    kept = docs.join(ids.where("NOT leads").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    if ids.where("n > 1").isEmpty():
+        return kept
+    named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
+    return named.union(kept.where("doc_id IS NULL"))
+
+
 def document_components(spark, root: str) -> DataFrame:
     """Near-copy components of all documents: 4-word shingles, Jaccard of 0.85 or more."""
     return jaccard_components(read(spark, root, "documents"), width=4, percent=85)

@@ -51,53 +51,71 @@ def pareto_rank(key: Column, chance: Column, seed: int) -> Column:
     return (u / (1 - u)) / (chance / (1 - chance))
 
 
-def mix(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5, most: float = 2.0,
-        seed: int = 17) -> DataFrame:
-    """Decide how many times each document (``doc_id``, ``source``, ``size``) enters the mix.
-
-    Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target`` and
-    ``copies``.  Reruns agree.  A source's words differ from its target by half
-    a document at most.  Documents of size 0 are never sampled, only taken as
-    whole copies.  Rows that repeat an id are ranked together.
+def _copies(rank: Column) -> Column:
+    """Whole copies, and one more up to the source's cutoff rank."""
+    return (F.col("whole") + F.coalesce(rank <= F.col("cutoff"), F.lit(False)).cast("int")).cast("int")
+
+
+def _rank(size: str, seed: int) -> Column:
+    return F.when((F.col("chance") > 0) & (F.col(size) > 0), pareto_rank(F.col("doc_id"), F.col("chance"), seed))
+
+
+def mixing_plan(docs: DataFrame, weights: tuple[int, ...] = (5, 2, 1), share: float = 1.5,
+                most: float = 2.0, seed: int = 17) -> DataFrame:
+    """One row per source that says which documents (``doc_id``, ``source``, ``size``) enter the mix.
+
+    Columns: ``source``, ``source_size``, ``target``, ``whole`` (copies of every
+    document), ``chance`` of one more and ``cutoff``, the highest rank that gets it.
     """
     docs = docs.select("doc_id", "source", "size")
     sizes = docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = stored(source_targets(sizes, weights, share, most), "targets")
-    t = targets.withColumnRenamed("source", "_source")
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    ranked = (docs.join(t, F.col("source").eqNullSafe(F.col("_source"))).drop("_source")
-              .withColumn("whole", F.floor(rate + 1e-9)).withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0)))
+    targets = stored(source_targets(sizes, weights, share, most)
+                     .withColumn("whole", F.floor(rate + 1e-9))
+                     .withColumn("chance", F.greatest(rate - F.col("whole"), F.lit(0.0))), "targets")
+    ranked = (_with_source(docs, targets).withColumn("rank", _rank("size", seed)).where("rank IS NOT NULL")
               .withColumn("due", F.col("target") - F.col("whole") * F.col("source_size"))
-              .withColumn("rank", F.when((F.col("chance") > 0) & (F.col("size") > 0),
-                                         pareto_rank(F.col("doc_id"), F.col("chance"), seed)))
-              # Equal shares of the ranks' distribution at the source's own chance.
+              # Ranges hold about equal parts of a source.
               .withColumn("odds", F.col("rank") * F.col("chance") / (1 - F.col("chance")))
-              .withColumn("range", F.floor(F.col("odds") / (1 + F.col("odds")) * RANK_RANGES)))
-    ranked = stored(ranked.drop("odds"), "ranked")
+              .withColumn("range", F.floor(F.col("odds") / (1 + F.col("odds")) * RANK_RANGES))
+              .select("doc_id", "source", "size", "due", "rank", "range"))
     # Ranges of ranks are added up first, so that only the range in which a
     # source reaches its target is sorted.
     earlier = Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    ranges = (ranked.where("rank IS NOT NULL").groupBy("source", "range")
-              .agg(F.sum("size").alias("words"), F.first("due").alias("due"))
-              .withColumn("taken", F.coalesce(F.sum("words").over(earlier), F.lit(0)))
-              .where("taken <= due AND taken + words > due")
-              .select(F.col("source").alias("_source"), F.col("range").alias("last"), "taken"))
-    cut = ranked.join(ranges, F.col("source").eqNullSafe(F.col("_source")), "left").drop("_source")
+    ranges = (ranked.groupBy("source", "range")
+              .agg(F.sum("size").alias("words"), F.first("due").alias("due"), F.max("rank").alias("top"))
+              .withColumn("taken", F.coalesce(F.sum("words").over(earlier), F.lit(0))).where("taken <= due"))
+    ranges = stored(ranges.withColumn("crossing", F.expr("taken + words > due")), "ranges")
+    whole = ranges.where("NOT crossing").select("source", F.col("top").alias("rank"))
+    last = ranges.where("crossing").select("source", "range", "taken")
     inside = Window.partitionBy("source").orderBy("rank", "doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
-    edge = (cut.where("range = last")
+    # The document that crosses the target enters if that comes nearer to it.
+    edge = (_with_source(ranked.withColumnRenamed("range", "own"), last).where("own = range")
             .withColumn("sum", F.col("taken") + F.sum("size").over(inside))
-            # The document that crosses the target enters if that comes nearer to it.
-            .withColumn("extra", (F.col("sum") - F.col("size") / 2 <= F.col("due")).cast("int")))
-    rest = cut.where("NOT (range <=> last) OR range IS NULL").withColumn(
-        "extra", (F.col("rank").isNotNull() & F.coalesce(F.col("range") < F.col("last"), F.lit(True))).cast("int"))
-    columns = ["doc_id", "source", "size", "source_size", "target",
-               (F.col("whole") + F.col("extra")).cast("int").alias("copies")]
-    return edge.select(*columns).union(rest.select(*columns))
+            .where(F.col("sum") - F.col("size") / 2 <= F.col("due")).select("source", "rank"))
+    cutoffs = whole.union(edge).groupBy("source").agg(F.max("rank").alias("cutoff"))
+    return stored(_with_source(targets, cutoffs, "left"), "mix")
+
+
+def _with_source(left: DataFrame, right: DataFrame, how: str = "inner") -> DataFrame:
+    """Join on ``source``, NULL being a source of its own."""
+    right = right.withColumnRenamed("source", "_source")
+    return left.join(right, F.col("source").eqNullSafe(F.col("_source")), how).drop("_source")
+
+
+def with_copies(docs: DataFrame, plan: DataFrame, size: str, seed: int = 17) -> DataFrame:
+    """Add the columns of a ``mixing_plan`` and ``copies``, how often each row enters the mix.
+
+    Reruns agree.  A source's words differ from its target by half a document
+    at most.  Documents without words are never sampled, only taken as whole
+    copies; rows that repeat an id are sampled together.
+    """
+    return _with_source(docs, plan).withColumn("copies", _copies(_rank(size, seed)))
 
 
 def document_mix(spark, root: str) -> DataFrame:
     """Words that the mix takes from every document, repeats counted."""
     docs = read(spark, root, "documents").select("doc_id", "source", word_count("text").alias("size"))
-    mixed = mix(stored(docs, "sizes"))
-    return mixed.select("doc_id", "size", "source_size", "target",
-                        (F.col("size") * F.col("copies")).alias("taken"))
+    docs = stored(docs, "sizes")
+    return with_copies(docs, mixing_plan(docs), "size").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
