@@ -15,6 +15,7 @@ import json
 import mmap
 import os
 import sys
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
@@ -34,8 +35,9 @@ from gradeflow.llm.tables import read
 from gradeflow.session import scratch_path
 
 LEXICON_WORDS = 200_000
-_TOGETHER = 2_000_000  # Characters of text whose new words are looked up at once.
-_REMEMBERED = 500_000  # Words whose ids a worker keeps.
+_TOGETHER = 1_000_000  # Characters of text whose new words are looked up at once.
+_REMEMBERED = 300_000  # Words whose ids a worker keeps.
+_SHORT = 31  # Bytes of a word that is merged along with others.
 # Contractions, letters, numbers, other signs and white space, as byte-level BPE splits text.
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?{letters}+| ?{numbers}+| ?{others}+|\s+(?!\S)|\s+"""
 PIECES = regex.compile(_SPLIT.format(letters=r"\p{L}", numbers=r"\p{N}", others=r"[^\s\p{L}\p{N}]"))
@@ -86,6 +88,13 @@ class Vocabulary:
                     if token not in self.special}
         merges = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.ranks = {tuple(bytes(signs[c] for c in part) for part in pair): r for r, pair in enumerate(merges)}
+        # The same merges as numbers, for merging many words at once.
+        self.no_rank = len(self.ranks)
+        self.byte_ids = np.array([self.ids[bytes([b])] for b in range(256)], np.int64)
+        keys = np.array([self.ids[a] << 32 | self.ids[b] for a, b in self.ranks], np.int64)
+        order = np.argsort(keys)
+        self.pairs, self.pair_ranks = keys[order], np.fromiter(self.ranks.values(), np.int64)[order]
+        self.merged = np.array([self.ids[a + b] for a, b in self.ranks], np.int64)
         self.tokens = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for token, i in chain(self.ids.items(), ((t.encode(), i) for t, i in self.special.items())):
             self.tokens[i] = token
@@ -117,11 +126,63 @@ class Vocabulary:
                 order[i] = ranks.get((parts[i], parts[i + 1]), none)
         return tuple(map(self.ids.__getitem__, parts))
 
+    def merge_all(self, words: list[bytes]) -> list[tuple[int, ...]]:
+        """``merge`` of many words; short ones of about equal length take each step together."""
+        out: list[tuple[int, ...]] = [()] * len(words)
+        by_length: dict[int, list[int]] = {}
+        for i, word in enumerate(words):
+            if len(word) > _SHORT:
+                out[i] = self.merge(word)
+            elif word:
+                by_length.setdefault(len(word), []).append(i)
+        for length, rows in by_length.items():
+            for start in range(0, len(rows), 4096):
+                self._merge_block(words, rows[start:start + 4096], length, out)
+        return out
+
+    def _merge_block(self, words: list[bytes], rows: list[int], length: int, out: list) -> None:
+        """Merge words of equal length, one pair of each at a time, into ``out``."""
+        rows = np.array(rows)
+        tokens = self.byte_ids[np.frombuffer(b"".join(words[i] for i in rows), np.uint8)].reshape(-1, length)
+        # A rank for each token and its right neighbour; tokens merged away keep
+        # their column, and ``following`` and ``before`` lead past it.
+        ranks = np.full(tokens.shape, self.no_rank, np.int32)
+        ranks[:, :-1] = self._ranks_of(tokens[:, :-1], tokens[:, 1:])
+        following = np.tile(np.arange(1, length + 1), (len(rows), 1))
+        before = np.tile(np.arange(-1, length - 1), (len(rows), 1))
+        alive = np.arange(len(rows))
+        while len(alive):
+            at = ranks[alive].argmin(1)
+            best = ranks[alive, at]
+            some = best < self.no_rank
+            alive, at, best = alive[some], at[some], best[some]
+            gone = following[alive, at]
+            after = following[alive, gone]
+            tokens[alive, at] = self.merged[best]
+            tokens[alive, gone] = -1
+            ranks[alive, gone] = self.no_rank
+            following[alive, at] = after
+            inner = after < length
+            before[alive[inner], after[inner]] = at[inner]
+            ranks[alive, at] = np.where(inner, self._ranks_of(
+                tokens[alive, at], tokens[alive, np.minimum(after, length - 1)]), self.no_rank)
+            left = before[alive, at]
+            inner = left >= 0
+            a, left, at = alive[inner], left[inner], at[inner]
+            ranks[a, left] = self._ranks_of(tokens[a, left], tokens[a, at])
+        for i, ids in zip(rows.tolist(), tokens.tolist()):
+            out[i] = tuple([t for t in ids if t >= 0])
+
+    def _ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        key = left << 32 | right
+        at = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
+        return np.where((self.pairs[at] == key) & (left >= 0) & (right >= 0), self.pair_ranks[at], self.no_rank)
+
     def decode(self, ids: Iterable[int]) -> str:
         return b"".join(map(self.tokens.__getitem__, ids)).decode("utf-8", "replace")
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _vocabulary(text_name: str) -> Vocabulary:
     with open(SparkFiles.get(text_name), encoding="utf-8") as file:
         return Vocabulary(file.read())
@@ -217,7 +278,7 @@ class Lexicon:
                 for f, b, e in zip(found.tolist(), begin.tolist(), end.tolist())]
 
 
-@lru_cache(2)
+@lru_cache(1)
 def _lexicon(name: str) -> Lexicon:
     with open(SparkFiles.get(name), "rb") as file:
         return Lexicon(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
@@ -252,10 +313,10 @@ class Coder:
         with open(vocabulary_path, encoding="utf-8") as file:
             text = file.read()
         vocabulary = Vocabulary(text)
-        pieces = {p.encode() for w in _frequent_words(docs, keep) for p in split_pieces(" " + w)}
+        pieces = list({p.encode() for w in _frequent_words(docs, keep) for p in split_pieces(" " + w)})
         self.vocabulary = _share_file(spark, text.encode(), "vocabulary")
         self.lexicon = _share_file(
-            spark, compile_lexicon({p: vocabulary.merge(p) for p in pieces}), "lexicon")
+            spark, compile_lexicon(dict(zip(pieces, vocabulary.merge_all(pieces)))), "lexicon")
 
 
 # Words whose ids this worker has found, as 4-byte numbers, by lexicon file.
@@ -267,12 +328,14 @@ def _learn(pieces: set[str], known: dict[str, bytes], vocabulary: Vocabulary, le
         known.clear()
     new = [p for p in pieces if p not in known]
     words = [p.encode() for p in new]
-    for piece, word, ids in zip(new, words, lexicon.find(words)):
+    found = lexicon.find(words)
+    unseen = [i for i, ids in enumerate(found) if ids is None]
+    for i, ids in zip(unseen, vocabulary.merge_all([words[i] for i in unseen])):
+        found[i] = ids
+    for piece, ids in zip(new, found):
         if piece in vocabulary.special:
             ids = (vocabulary.special[piece],)
-        elif ids is None:
-            ids = vocabulary.merge(word)
-        known[piece] = np.array(ids, np.int32).tobytes()
+        known[piece] = array("i", ids).tobytes()
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -283,17 +346,14 @@ def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         yield batch.slice(start, end - start)
 
 
-def encode(docs: DataFrame, coder: Coder) -> DataFrame:
-    """Add ``ids``, the token ids of ``text``; a NULL or empty text has none.
-
-    A special token's string in a text becomes that token.  Rows and other
-    columns stay; a column called ``ids`` is replaced.
-    """
-    docs = docs.drop("ids")
+def _encoder(coder: Coder):
+    """Adds ``ids`` to batches that have ``text``."""
     vocabulary_name, lexicon_name = coder.vocabulary, coder.lexicon
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, lexicon = _vocabulary(vocabulary_name), _lexicon(lexicon_name)
+        if lexicon_name not in _known:
+            _known.clear()
         known = _known.setdefault(lexicon_name, {})
         for part in chain.from_iterable(map(_parts, batches)):
             texts = [vocabulary.pieces(t or "") for t in part["text"].to_pylist()]
@@ -303,21 +363,46 @@ def encode(docs: DataFrame, coder: Coder) -> DataFrame:
             lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)),
                                              pa.array(np.frombuffer(b"".join(found), np.int32)))
             yield pa.RecordBatch.from_arrays([*part.columns, lists], [*part.schema.names, "ids"])
-    return docs.mapInArrow(run, schema_with(docs, "ids array<int>"))
+    return run
 
 
-def decode(docs: DataFrame, coder: Coder) -> DataFrame:
-    """Add ``decoded``, the text of ``ids``; NULL ids give an empty text."""
-    docs = docs.drop("decoded")
+def _decoder(coder: Coder):
+    """Adds ``decoded`` to batches that have ``ids``."""
     vocabulary_name = coder.vocabulary
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = _vocabulary(vocabulary_name)
         for batch in batches:
-            texts = [vocabulary.decode(np.asarray(i.values).tolist() if i.is_valid else ()) for i in batch["ids"]]
+            texts = [vocabulary.decode(i.values.to_numpy().tolist() if i.is_valid else ()) for i in batch["ids"]]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())],
                                              [*batch.schema.names, "decoded"])
-    return docs.mapInArrow(run, schema_with(docs, "decoded string"))
+    return run
+
+
+def encode(docs: DataFrame, coder: Coder) -> DataFrame:
+    """Add ``ids``, the token ids of ``text``; a NULL or empty text has none.
+
+    A special token's string in a text becomes that token.  Rows and other
+    columns stay; a column called ``ids`` is replaced.
+    """
+    docs = docs.drop("ids")
+    return docs.mapInArrow(_encoder(coder), schema_with(docs, "ids array<int>"))
+
+
+def decode(docs: DataFrame, coder: Coder) -> DataFrame:
+    """Add ``decoded``, the text of ``ids``; NULL ids give an empty text."""
+    docs = docs.drop("decoded")
+    return docs.mapInArrow(_decoder(coder), schema_with(docs, "decoded string"))
+
+
+def encode_and_decode(docs: DataFrame, coder: Coder) -> DataFrame:
+    """``ids`` of each ``text`` and the text ``decoded`` from them, in place of ``text``, in one pass."""
+    docs = docs.drop("ids", "decoded")
+    encoder, decoder = _encoder(coder), _decoder(coder)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return decoder(batch.drop_columns("text") for batch in encoder(batches))
+    return docs.mapInArrow(run, schema_with(docs.drop("text"), "ids array<int>, decoded string"))
 
 
 def document_tokens(spark: SparkSession, root: str, vocabulary_path: str | None = None) -> DataFrame:
@@ -329,7 +414,7 @@ def document_tokens(spark: SparkSession, root: str, vocabulary_path: str | None
     path = vocabulary_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     docs = read(spark, root, "documents").select("doc_id", "text")
     coder = Coder(docs, path)
-    coded = decode(encode(docs, coder).drop("text"), coder)
+    coded = encode_and_decode(docs, coder)
     written = F.array_join(F.col("ids").cast("array<string>"), ",")
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(written, 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))

@@ -47,6 +47,10 @@ def test_merges_take_the_lowest_rank_first():
     library = Tokenizer.from_file(PATH)
     for word in [" transducer", "aaaaaaaaa", "Ġ", "ééé", " 1234567"]:
         assert list(vocabulary.merge(word.encode())) == library.encode(word).ids
+    rng = random.Random(6)
+    words = [b"", b"a", b"x" * 31, b"y" * 32] + [
+        "".join(rng.choices("theringandéß", k=rng.randint(1, 30))).encode() for _ in range(3000)]
+    assert vocabulary.merge_all(words) == [vocabulary.merge(w) for w in words]
 
 
 def test_digests_of_documents(spark, data_dir):
