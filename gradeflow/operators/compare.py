@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.numbers import parse_number_text, with_float_repr
 from gradeflow.functions.text import py_strip
-from gradeflow.operators.joins import broadcast_if_small
 
 # Largest absolute difference at which two numbers still match.
 TOLERANCE = 1e-3
@@ -33,16 +32,14 @@ def position_counts(cells: DataFrame, key: str) -> DataFrame:
     return cells.select(key, "pos").distinct().groupBy(key).agg(F.count(F.lit(1)).alias("n"))
 
 
-def row_counts(executed: DataFrame, result_cells: DataFrame, golden: DataFrame,
-               golden_small: bool | None = None) -> DataFrame:
+def row_counts(executed: DataFrame, result_cells: DataFrame, golden: DataFrame) -> DataFrame:
     """Compare result sizes for executed attempts (``attempt_id``, ``task_id``).
 
     Returns attempt_id, task_id, n_actual, n_expected, same_count; a side
     without cells has 0 rows, so two empty results have the same count.
     """
     actual = position_counts(result_cells, "attempt_id").withColumnRenamed("n", "n_actual")
-    expected = broadcast_if_small(
-        position_counts(golden, "task_id").withColumnRenamed("n", "n_expected"), small=golden_small)
+    expected = position_counts(golden, "task_id").withColumnRenamed("n", "n_expected")
     out = (executed.select("attempt_id", "task_id")
            .join(actual, "attempt_id", "left")
            .join(expected, "task_id", "left"))
@@ -62,11 +59,10 @@ def named_cells(cells: DataFrame, key: str) -> DataFrame:
                  .select(key, "pos", "column_name", *[F.col(f"v.{c}").alias(c) for c in _VALUE]))
 
 
-def expected_for(attempts: DataFrame, golden_named: DataFrame,
-                 golden_small: bool | None = None) -> DataFrame:
+def expected_for(attempts: DataFrame, golden_named: DataFrame) -> DataFrame:
     """Expand a task's expected cells to each attempt graded against it."""
     return (attempts.select("attempt_id", "task_id")
-            .join(broadcast_if_small(golden_named, small=golden_small), "task_id", "inner")
+            .join(golden_named, "task_id", "inner")
             .drop("task_id"))
 
 
@@ -158,8 +154,7 @@ def mismatched_cells(pairs: DataFrame) -> DataFrame:
         F.when(F.col("in_expected"), F.col("expected")).alias("expected"))
 
 
-def compare_results(counts: DataFrame, result_cells: DataFrame, golden: DataFrame,
-                    golden_small: bool | None = None) -> tuple[DataFrame, DataFrame]:
+def compare_results(counts: DataFrame, result_cells: DataFrame, golden: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Grade attempts with the right row count cell by cell.
 
     Returns (pairs, verdicts): ``pairs`` holds every paired cell of those
@@ -169,7 +164,7 @@ def compare_results(counts: DataFrame, result_cells: DataFrame, golden: DataFram
     same = counts.where("same_count").select("attempt_id", "task_id")
     actual = named_cells(result_cells.join(same.select("attempt_id"), "attempt_id", "left_semi"),
                          "attempt_id")
-    expected = expected_for(same, named_cells(golden, "task_id"), golden_small)
+    expected = expected_for(same, named_cells(golden, "task_id"))
     pairs = paired_cells(actual, expected)
     failing = pairs.groupBy("attempt_id").agg(F.max("mismatch").alias("_any_bad"))
     verdicts = counts.join(failing, "attempt_id", "left").select(
@@ -178,8 +173,7 @@ def compare_results(counts: DataFrame, result_cells: DataFrame, golden: DataFram
     return pairs, verdicts
 
 
-def align_results(executed: DataFrame, result_cells: DataFrame, golden: DataFrame,
-                  golden_small: bool | None = None) -> DataFrame:
+def align_results(executed: DataFrame, result_cells: DataFrame, golden: DataFrame) -> DataFrame:
     """Pair result rows with expected rows by position and compare their column-name sets."""
     def names(cells: DataFrame, key: str) -> DataFrame:
         return (cells.groupBy(key, "pos")
@@ -189,8 +183,7 @@ def align_results(executed: DataFrame, result_cells: DataFrame, golden: DataFram
                    "attempt_id").select("attempt_id", "pos",
                                         F.col("columns").alias("actual_columns"))
     expected = (executed.select("attempt_id", "task_id")
-                .join(broadcast_if_small(names(golden, "task_id"), small=golden_small),
-                      "task_id", "inner")
+                .join(names(golden, "task_id"), "task_id", "inner")
                 .select("attempt_id", "pos", F.col("columns").alias("expected_columns")))
     both = actual.join(expected, ["attempt_id", "pos"], "full")
     empty = F.array().cast("array<string>")

@@ -10,7 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import broadcast_if_small
 from gradeflow.operators.ordering import number_rows, top_per_group
 
 # Steps an episode may take before it ends without an exact match.
@@ -21,8 +20,7 @@ FLOOR_REWARD = 0.001
 SUCCESS_THRESHOLD = 0.8
 
 
-def resolve_tasks(episodes: DataFrame, catalog: DataFrame,
-                  catalog_small: bool | None = None) -> DataFrame:
+def resolve_tasks(episodes: DataFrame, catalog: DataFrame) -> DataFrame:
     """Give each distinct request its task: by exact name, else seed mod n, else session rotation.
 
     Returns episode_id, session_id, requested_at, model, task_id, task_name,
@@ -31,8 +29,7 @@ def resolve_tasks(episodes: DataFrame, catalog: DataFrame,
     (requested_at, episode_id) from 0.
     """
     eps = episodes.distinct()
-    tasks = broadcast_if_small(catalog.select("task_id", "task_name", "difficulty"),
-                               small=catalog_small)
+    tasks = catalog.select("task_id", "task_name", "difficulty")
     n_tasks = catalog.select(F.count(F.lit(1))).scalar()
     by_name = tasks.select(F.col("task_name").alias("_name"), F.col("task_id").alias("_named_id"))
     eps = eps.join(by_name, eps["task_name"] == by_name["_name"], "left").drop("_name")

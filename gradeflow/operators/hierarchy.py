@@ -6,9 +6,7 @@ node's chain of ancestors.
 
 ``descend`` starts from seed nodes and repeatedly joins the child edges to the
 current frontier.  Each level is checkpointed, so lineage stays one level deep
-however tall the tree is, and the frontier is broadcast only when a count
-shows it is small; otherwise the join is a shuffle join, where adaptive
-execution splits a manager with very many reports.  A node is reached at most
+however tall the tree is.  A node is reached at most
 once: every node has a single parent, so the levels below a set of seeds form
 a forest.  Work is proportional to the nodes reached, plus one scan of the
 edges per level.
@@ -21,19 +19,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import BROADCAST_ROW_LIMIT
 from gradeflow.session import checkpoint_dir
 
-# Default deepest level walked before the walk is declared runaway.
-DEFAULT_MAX_DEPTH = 10_000
-
 
 class DepthLimitExceeded(RuntimeError):
     """The hierarchy is deeper than the allowed maximum; no partial answer is returned."""
 
 
 def descend(nodes: DataFrame, seeds: DataFrame, node: str = "id", parent: str = "parent",
-            max_depth: int = DEFAULT_MAX_DEPTH, with_chain: bool = False) -> DataFrame:
+            max_depth: int | None = None, with_chain: bool = False) -> DataFrame:
     """All nodes reachable downwards from ``seeds`` (a frame with column ``node``).
 
     Returns ``node``, ``depth`` (0 for seeds), ``root_id`` (the seed above it)
@@ -53,8 +47,6 @@ def descend(nodes: DataFrame, seeds: DataFrame, node: str = "id", parent: str =
     while size > 0:
         frontier = level.select(F.col("_node").alias("_parent"), "root_id",
                                 *(["chain"] if with_chain else []))
-        if size <= BROADCAST_ROW_LIMIT:
-            frontier = F.broadcast(frontier)
         depth += 1
         nxt = edges.join(frontier, "_parent", "inner")
         cols = [F.col("_child").alias("_node"), F.lit(depth).alias("depth"), "root_id"]
@@ -62,7 +54,7 @@ def descend(nodes: DataFrame, seeds: DataFrame, node: str = "id", parent: str =
             cols.append(F.concat(F.array(F.col("_parent")), F.col("chain")).alias("chain"))
         level = nxt.select(*cols).checkpoint(eager=True)
         size = level.count()
-        if size and depth > max_depth:
+        if size and max_depth is not None and depth > max_depth:
             raise DepthLimitExceeded(f"hierarchy deeper than {max_depth} levels")
         if size:
             levels.append(level)
@@ -71,7 +63,7 @@ def descend(nodes: DataFrame, seeds: DataFrame, node: str = "id", parent: str =
 
 
 def depths_by_jumping(nodes: DataFrame, node: str = "id", parent: str = "parent",
-                      max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+                      max_depth: int | None = None) -> DataFrame:
     """Depth and root of every node reachable from a root, by pointer jumping.
 
     Each pending node keeps an ancestor pointer and its distance.  A round
@@ -98,7 +90,7 @@ def depths_by_jumping(nodes: DataFrame, node: str = "id", parent: str = "parent"
             "_id", "root_id", (F.col("_dist") + F.col("_d")).alias("depth")).checkpoint(eager=True)
         if newly.count() == 0:
             break
-        if newly.where(F.col("depth") > max_depth).limit(1).count():
+        if max_depth is not None and newly.where(F.col("depth") > max_depth).limit(1).count():
             raise DepthLimitExceeded(f"hierarchy deeper than {max_depth} levels")
         parts.append(newly)
         waiting = step.where(F.col("root_id").isNull()).select("_id", "_anc", "_dist")
@@ -119,13 +111,13 @@ def roots_of(nodes: DataFrame, node: str = "id", parent: str = "parent") -> Data
 
 
 def depths(nodes: DataFrame, node: str = "id", parent: str = "parent",
-           max_depth: int = DEFAULT_MAX_DEPTH, with_chain: bool = False) -> DataFrame:
+           max_depth: int | None = None, with_chain: bool = False) -> DataFrame:
     """Distance of every node reachable from a root (depth 0); unreachable nodes are absent."""
     return descend(nodes, roots_of(nodes, node, parent), node, parent, max_depth, with_chain)
 
 
 def orphans(nodes: DataFrame, reached: DataFrame, node: str = "id", parent: str = "parent",
-            max_depth: int = DEFAULT_MAX_DEPTH) -> DataFrame:
+            max_depth: int | None = None) -> DataFrame:
     """Nodes reached from no root, with reason 'missing_manager' or 'cycle'.
 
     A chain that ends at an id naming no node is a missing manager: such

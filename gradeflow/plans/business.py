@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradeflow.operators.joins import broadcast_if_small
 from gradeflow.operators.money import exact_product_sum, exact_sum
 from gradeflow.operators.ordering import number_rows, top_per_group
 from gradeflow.sources.tables import Tables
@@ -97,7 +96,7 @@ def entity_totals_above(spark: SparkSession, root: str, above: float = 200.0) ->
 def top_product_per_region(spark: SparkSession, root: str) -> DataFrame:
     """The product with the most units sold in each region; lower product id wins ties."""
     t = Tables(spark, root)
-    names = broadcast_if_small(t.products.select("product_id", F.col("name").alias("product_name")))
+    names = t.products.select("product_id", F.col("name").alias("product_name"))
     totals = (t.order_lines.groupBy("region", "product_id")
               .agg(F.sum("quantity").alias("total_qty"))
               .join(names, "product_id", "inner"))
@@ -109,7 +108,7 @@ def top_product_per_region(spark: SparkSession, root: str) -> DataFrame:
 def category_revenue(spark: SparkSession, root: str, above: float = 5000.0) -> DataFrame:
     """Revenue (price x quantity) per category above ``above``, largest first, with ``pos``."""
     t = Tables(spark, root)
-    priced = line_revenue(t.order_lines, broadcast_if_small(t.products), [])
+    priced = line_revenue(t.order_lines, t.products, [])
     per_cat = priced.groupBy("category").agg(
         exact_product_sum("price", "units").alias("total_revenue"))
     kept = per_cat.where(F.col("total_revenue") > above)
@@ -168,7 +167,7 @@ def dormant_accounts(spark: SparkSession, root: str) -> DataFrame:
 def region_category_revenue(spark: SparkSession, root: str) -> DataFrame:
     """Revenue and units per (region, category), per region, and overall."""
     t = Tables(spark, root)
-    priced = line_revenue(t.order_lines, broadcast_if_small(t.products), ["region"])
+    priced = line_revenue(t.order_lines, t.products, ["region"])
     priced = priced.withColumn("_rev", F.col("price").cast("decimal(30,8)")
                                * F.col("units").cast("decimal(20,0)"))
     rolled = priced.rollup("region", "category").agg(
@@ -181,7 +180,7 @@ def region_category_revenue(spark: SparkSession, root: str) -> DataFrame:
 def category_top_products(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
     """The ``k`` products with the highest revenue in each category."""
     t = Tables(spark, root)
-    priced = line_revenue(t.order_lines, broadcast_if_small(t.products), [])
+    priced = line_revenue(t.order_lines, t.products, [])
     priced = priced.withColumn(
         "revenue", (F.col("price").cast("decimal(30,8)") * F.col("units").cast("decimal(20,0)"))
         .cast("double"))

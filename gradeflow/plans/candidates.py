@@ -19,17 +19,18 @@ from __future__ import annotations
 import threading
 import time
 import uuid
-from collections.abc import Callable
+from functools import reduce
 
-from pyspark.errors import PySparkException
+from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from gradeflow.operators import compare
 from gradeflow.operators.scoring import score
+from gradeflow.plans import business, hierarchy
 from gradeflow.sources.schemas import BUSINESS_DDL, GRADING_DDL
-from gradeflow.sources.tables import read_table
+from gradeflow.sources.tables import read_table, table_path
 from gradeflow.session import checkpoint_dir
 
 # Outcome of running one text.
@@ -57,7 +58,9 @@ def as_query(text: str) -> str:
 def positioned(df: DataFrame) -> DataFrame:
     """Add ``pos`` (1..n) following the order in which ``df`` produces its rows."""
     checkpoint_dir(df.sparkSession)
-    tagged = (df.withColumn("_part", F.spark_partition_id())
+    # Columns go by place, since a result may repeat a name.
+    places = [f"c{i}" for i in range(len(df.columns))]
+    tagged = (df.toDF(*places).withColumn("_part", F.spark_partition_id())
                 .withColumn("_row", F.monotonically_increasing_id())
                 .checkpoint(eager=True))
     sizes = tagged.groupBy("_part").agg(F.min("_row").alias("_first"),
@@ -68,7 +71,7 @@ def positioned(df: DataFrame) -> DataFrame:
         "_offset", F.coalesce(F.sum("_n").over(earlier), F.lit(0))).drop("_n"))
     out = tagged.join(offsets, "_part")
     pos = (F.col("_row") - F.col("_first") + F.col("_offset") + 1).cast("bigint")
-    return out.select(pos.alias("pos"), *[F.col(f"`{c}`") for c in df.columns])
+    return out.select(pos.alias("pos"), *places).toDF("pos", *df.columns)
 
 
 def run_query(session: SparkSession, text: str, timeout_s: float = 120.0
@@ -79,7 +82,7 @@ def run_query(session: SparkSession, text: str, timeout_s: float = 120.0
     try:
         df = session.sql(as_query(text))
     except PySparkException as exc:
-        kind = PARSE_ERROR if "PARSE" in (exc.getCondition() or "") else ANALYSIS_ERROR
+        kind = PARSE_ERROR if isinstance(exc, ParseException) else ANALYSIS_ERROR
         return None, kind, error_text(exc)
     tag = f"run-{uuid.uuid4().hex}"
     timer = threading.Timer(timeout_s, lambda: session.interruptTag(tag))
@@ -99,14 +102,13 @@ def run_query(session: SparkSession, text: str, timeout_s: float = 120.0
 
 
 def error_text(exc: Exception) -> str:
-    """First line of the underlying error (the JVM cause when there is one)."""
+    """The whole message of the underlying error (the JVM cause when there is one)."""
     java = getattr(exc, "java_exception", None)
     text = str(java.toString()) if java is not None else str(exc)
     while java is not None and java.getCause() is not None:
         java = java.getCause()
         text = str(java.toString())
-    lines = [line.strip() for line in text.splitlines() if line.strip()]
-    return (lines[0] if lines else type(exc).__name__)[:2000]
+    return text.strip() or type(exc).__name__
 
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -117,7 +119,7 @@ def to_cells(positioned_rows: DataFrame, key: str, key_value: int) -> DataFrame:
     """Long cell form of a positioned result: one row per (pos, column)."""
     cells = []
     for idx, field in enumerate(positioned_rows.schema.fields[1:], start=1):
-        c = F.col(f"`{field.name}`")
+        c = F.col(f"c{idx}")
         if isinstance(field.dataType, _INTEGRAL):
             kind, f64, i64, txt = "int", None, c.cast("bigint"), None
         elif isinstance(field.dataType, _FRACTIONAL):
@@ -130,63 +132,83 @@ def to_cells(positioned_rows: DataFrame, key: str, key_value: int) -> DataFrame:
             (f64 if f64 is not None else F.lit(None).cast("double")).alias("f64"),
             (i64 if i64 is not None else F.lit(None).cast("bigint")).alias("i64"),
             (txt if txt is not None else F.lit(None).cast("string")).alias("txt")))
-    exploded = positioned_rows.select("pos", F.explode(F.array(*cells)).alias("c"))
+    placed = positioned_rows.toDF("pos", *(f"c{i}" for i in range(1, len(positioned_rows.columns))))
+    exploded = placed.select("pos", F.explode(F.array(*cells)).alias("c"))
     return exploded.select(F.lit(key_value).cast("bigint").alias(key), "pos", "c.*")
 
 
-def run_queries(spark: SparkSession, root: str, texts: DataFrame, timeout_s: float = 120.0
-                ) -> DataFrame:
-    """Outcome of each distinct text (``query_id``, ``sql``): status, error, rows, columns."""
-    session = table_session(spark, root, list(BUSINESS_DDL) + list(GRADING_DDL))
-    rows = []
-    for r in texts.dropDuplicates(["sql"]).orderBy("query_id").collect():
-        result, status, error = run_query(session, r["sql"], timeout_s)
-        n_rows = result.count() if result is not None else None
-        n_cols = len(result.columns) - 1 if result is not None else None
-        rows.append((r["query_id"], status, error, n_rows, n_cols))
-    return spark.createDataFrame(
-        rows, "query_id bigint, status string, error string, n_rows bigint, n_columns int")
-
-
-def grade_queries(spark: SparkSession, root: str, candidates: DataFrame,
-                  references: dict[str, Callable[[SparkSession, str], DataFrame]],
-                  timeout_s: float = 120.0) -> DataFrame:
-    """Score candidate texts (``query_id``, ``task``, ``sql``) against reference analyses.
-
-    Each reference is run once and stored as cells keyed by a task number; each
-    candidate's result is stored as cells keyed by its query id.  The grader's
-    row counts, cell comparison and partial credit then apply unchanged.
+# Texts handed in to be run, each naming the analysis that it tries to answer.
+SUBMITTED_DDL = "candidate_id BIGINT, analysis STRING, sql_text STRING"
+REFERENCES = {
+    "segment_listing": business.segment_listing_engineering,
+    "entity_totals": business.entity_totals_above,
+    "top_product_per_region": business.top_product_per_region,
+    "hierarchy_depth": hierarchy.hierarchy_depth,
+    "category_revenue": business.category_revenue,
+    "monthly_revenue": business.monthly_revenue,
+}
+
+
+def _submitted(spark: SparkSession, root: str) -> DataFrame:
+    """Submitted texts with ``text_id``, the lowest ``candidate_id`` that hands in the same text."""
+    rows = spark.read.schema(SUBMITTED_DDL).parquet(table_path(root, "submitted_queries"))
+    rows = rows.withColumn("sql_text", F.coalesce("sql_text", F.lit("")))
+    return rows.join(rows.groupBy("sql_text").agg(F.min("candidate_id").alias("text_id")), "sql_text")
+
+
+def _run_each(session: SparkSession, texts: DataFrame, timeout_s: float) -> dict[int, tuple]:
+    """Run each distinct text once, as a distributed job of its own: text id -> ``run_query`` outcome."""
+    distinct = texts.select("text_id", "sql_text").distinct().orderBy("text_id").collect()
+    return {r["text_id"]: run_query(session, r["sql_text"], timeout_s) for r in distinct}
+
+
+def run_submitted_queries(spark: SparkSession, root: str, timeout_s: float = 120.0) -> DataFrame:
+    """Outcome of every submitted text: status, error message, and the rows and columns it returned."""
+    texts = _submitted(spark, root)
+    outcomes = _run_each(table_session(spark, root, list(BUSINESS_DDL) + list(GRADING_DDL)), texts, timeout_s)
+    rows = [(i, status, error, None if result is None else result.count(),
+             None if result is None else len(result.columns) - 1)
+            for i, (result, status, error) in outcomes.items()]
+    runs = spark.createDataFrame(
+        rows, "text_id bigint, status string, error string, n_rows bigint, n_columns int")
+    return texts.join(runs, "text_id").select("candidate_id", "status", "error", "n_rows", "n_columns")
+
+
+def grade_submitted_queries(spark: SparkSession, root: str, timeout_s: float = 120.0) -> DataFrame:
+    """Score every submitted text against the analysis it names.
+
+    References and results are stored as cells, and the grader of logged
+    attempts compares them.  Texts that name no known analysis are left out.
     """
-    session = table_session(spark, root, list(BUSINESS_DDL))
-    tasks = sorted(references)
-    task_no = {t: i for i, t in enumerate(tasks)}
-    golden = None
-    for t in tasks:
-        ref = references[t](spark, root)
-        if "pos" in ref.columns:
-            ref = ref.orderBy("pos").drop("pos")
-        ref = to_cells(positioned(ref), "task_id", task_no[t])
-        golden = ref if golden is None else golden.unionByName(ref)
-    outcomes, actual = [], None
-    for r in candidates.orderBy("query_id").collect():
-        result, status, error = run_query(session, r["sql"], timeout_s)
-        outcomes.append((r["query_id"], task_no[r["task"]], r["task"], r["sql"], status, error))
-        if result is not None:
-            cells = to_cells(result, "attempt_id", r["query_id"])
-            actual = cells if actual is None else actual.unionByName(cells)
-    runs = spark.createDataFrame(outcomes, "attempt_id bigint, task_id bigint, task string, "
-                                           "sql string, status string, error string")
-    if actual is None:
-        actual = spark.createDataFrame([], "attempt_id bigint, pos bigint, col_idx int, "
-                                           "col_name string, kind string, f64 double, i64 bigint, "
-                                           "txt string")
+    texts = _submitted(spark, root).where(F.col("analysis").isin(list(REFERENCES)))
+    task_no = {name: i for i, name in enumerate(REFERENCES)}
+    golden = []
+    for name, query in REFERENCES.items():
+        reference = query(spark, root)
+        if "pos" in reference.columns:
+            reference = reference.orderBy("pos").drop("pos")
+        golden.append(to_cells(positioned(reference), "task_id", task_no[name]))
+    golden = reduce(DataFrame.unionByName, golden)
+    outcomes = _run_each(table_session(spark, root, list(BUSINESS_DDL)), texts, timeout_s)
+    none = spark.createDataFrame([], "text_id bigint, pos bigint, col_idx int, col_name string, "
+                                     "kind string, f64 double, i64 bigint, txt string")
+    cells = reduce(DataFrame.unionByName, [to_cells(result, "text_id", i) for i, (result, _, _)
+                                           in outcomes.items() if result is not None], none)
+    runs = spark.createDataFrame([(i, status, error) for i, (_, status, error) in outcomes.items()],
+                                 "text_id bigint, status string, error string")
+    # One grading for each pair of text and analysis, however often it was handed in.
+    pairs = texts.groupBy("text_id", "analysis").agg(F.min("candidate_id").alias("attempt_id"))
+    numbers = F.create_map(*(F.lit(x) for item in task_no.items() for x in item))
+    runs = runs.join(pairs, "text_id").withColumn("task_id", numbers[F.col("analysis")].cast("bigint"))
     executed = runs.where(F.col("status") == OK)
+    actual = cells.join(executed.select("text_id", "attempt_id"), "text_id").drop("text_id")
     counts = compare.row_counts(executed, actual, golden)
     _, verdicts = compare.compare_results(counts, actual, golden)
     graded = (runs.join(counts.select("attempt_id", "same_count"), "attempt_id", "left")
                   .join(verdicts, "attempt_id", "left")
                   .withColumns({"syntax_ok": F.col("status") != PARSE_ERROR,
                                 "executes": F.col("status") == OK}))
-    return score(graded).select(
-        F.col("attempt_id").alias("query_id"), "task", "status", "error", "syntax_valid",
-        F.col("executes_credit").alias("executes"), "row_count_correct", "exact_match", "reward")
+    scores = score(graded).select(
+        "text_id", "analysis", "status", "error", "syntax_valid", F.col("executes_credit").alias("executes"),
+        "row_count_correct", "exact_match", "reward")
+    return texts.select("candidate_id", "text_id", "analysis").join(scores, ["text_id", "analysis"]).drop("text_id")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.numbers import with_fixed
 from gradeflow.operators import episodes as ep
-from gradeflow.operators.joins import broadcast_if_small
 from gradeflow.operators.ordering import number_rows, top_per_group
 from gradeflow.operators.render import render_results as render_feedback
 from gradeflow.plans.grading import Grading, grading
@@ -193,9 +192,8 @@ def _kept_with_feedback(g: Grading) -> DataFrame:
 
 
 def _task_text(g: Grading) -> DataFrame:
-    return broadcast_if_small(g.t.repair_tasks.select(
-        "task_id", "schema_sql", F.col("seed_sql").alias("sample_data"), "broken_query",
-        "objective"))
+    return g.t.repair_tasks.select(
+        "task_id", "schema_sql", F.col("seed_sql").alias("sample_data"), "broken_query", "objective")
 
 
 def observations(g: Grading) -> DataFrame:

@@ -13,7 +13,7 @@ def _employees(spark: SparkSession, root: str) -> DataFrame:
     return Tables(spark, root).employees
 
 
-def hierarchy_depth(spark: SparkSession, root: str, max_depth: int = h.DEFAULT_MAX_DEPTH
+def hierarchy_depth(spark: SparkSession, root: str, max_depth: int | None = None
                     ) -> DataFrame:
     """Distance of each employee from the root of their reporting tree (roots have depth 0)."""
     emp = _employees(spark, root)

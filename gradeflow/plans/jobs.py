@@ -64,7 +64,8 @@ def ingest_attempt_log(spark: SparkSession, root: str, out_path: str | None = No
 
 def write_days(df: DataFrame, path: str) -> None:
     """Write ``df`` partitioned by ``day``, replacing only the days it contains."""
-    (df.repartition("day").write.mode("overwrite")
+    # Large days are split over several tasks, small ones share a task.
+    (df.hint("rebalance", F.col("day")).write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
 
 

@@ -162,6 +162,9 @@ def union_all(spark: SparkSession, root: str) -> DataFrame:
 def recursive_query(spark: SparkSession, root: str) -> DataFrame:
     """Depth from the roots with SQL recursion (anchor UNION ALL step until no new rows)."""
     session = spark.newSession()
+    # The depth and size of a recursion are the data's.
+    session.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
+    session.conf.set("spark.sql.cteRecursionRowLimit", "-1")
     read_table(session, root, "employees").createOrReplaceTempView("employees")
     return session.sql("""
         WITH RECURSIVE walk(emp_id, depth) AS (

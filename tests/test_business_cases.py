@@ -1,4 +1,4 @@
-"""The six analyses on small hand-made tables with known answers, plus boundary rows."""
+"""Analyses on small invented tables with answers worked out by hand."""
 
 from pyspark.sql import functions as F
 
@@ -7,43 +7,36 @@ from gradeflow.plans.business import entity_totals, period_totals, segment_listi
 
 
 def test_segment_listing(spark):
-    # Names and salaries below are made up for these tests.
-    emp = spark.createDataFrame([
-        (1, "Alice", "Chen", "Engineering", 120000.0), (2, "Bob", "Martin", "Engineering", 95000.0),
-        (3, "Carol", "Singh", "Marketing", 88000.0), (4, "David", "Park", "Engineering", 140000.0),
-        (5, "Eve", "Torres", "HR", 75000.0), (6, "Finn", "Ode", "engineering ", 99000.0)],
-        "emp_id bigint, first_name string, last_name string, department string, salary double")
-    got = [tuple(r) for r in segment_listing(emp, "department", "Engineering",
-                                             ["first_name", "last_name", "salary"], "salary",
-                                             "emp_id").orderBy("pos").collect()]
-    assert got == [(1, 4, "David", "Park", 140000.0), (2, 1, "Alice", "Chen", 120000.0),
-                   (3, 2, "Bob", "Martin", 95000.0)]
+    # All rows in this file are invented.
+    crew = spark.createDataFrame([
+        (11, "Odd", "Harbour", 310.5), (12, "Una", "Harbour", 912.0), (13, "Per", "Kitchen", 999.0),
+        (14, "Siv", "Harbour", 310.5), (15, "Tor", "harbour ", 700.0)],
+        "id bigint, name string, place string, pay double")
+    got = segment_listing(crew, "place", "Harbour", ["name", "pay"], "pay", "id").orderBy("pos").collect()
+    assert [tuple(r) for r in got] == [(1, 12, "Una", 912.0), (2, 11, "Odd", 310.5), (3, 14, "Siv", 310.5)]
 
 
 def test_entity_totals_left_join_and_strict_threshold(spark):
-    customers = spark.createDataFrame([(1, "Priya Sharma"), (2, "James Okafor"), (3, "Li Wei"),
-                                       (4, "Sara Malik"), (5, "Li Wei")], "id bigint, name string")
-    orders = spark.createDataFrame([(1, 1, 150.0), (2, 1, 200.0), (3, 2, 80.0), (4, 3, 500.0),
-                                    (5, 3, 120.0), (6, 5, 350.0), (7, 9, 1.0)],
-                                   "oid bigint, id bigint, amount double")
-    all_rows = {r.id: r.total_value for r in entity_totals(customers, orders, "id", "amount").collect()}
-    assert all_rows == {1: 350.0, 2: 80.0, 3: 620.0, 4: 0.0, 5: 350.0}
-    above = {r.id for r in entity_totals(customers, orders, "id", "amount", above=350.0).collect()}
-    assert above == {3}
+    boats = spark.createDataFrame([(7, "Tern"), (8, "Auk"), (9, "Auk")], "id bigint, name string")
+    catches = spark.createDataFrame([(1, 7, 40.25), (2, 9, 12.5), (3, 7, -0.25), (4, 9, 27.5), (5, 99, 8.0)],
+                                    "catch_id bigint, id bigint, weight double")
+    totals = {r.id: r.total_value for r in entity_totals(boats, catches, "id", "weight").collect()}
+    assert totals == {7: 40.0, 8: 0.0, 9: 40.0}
+    assert entity_totals(boats, catches, "id", "weight", above=40.0).count() == 0
+    assert entity_totals(boats, catches, "id", "weight", above=39.99).count() == 2
 
 
 def test_period_totals_half_open_year(spark):
     pay = spark.createDataFrame([
-        (1, 1, 500.0, "2024-01-05"), (2, 1, 750.0, "2024-01-20"), (3, 1, 1200.0, "2024-02-10"),
-        (4, 1, 300.0, "2024-02-28"), (5, 1, 900.0, "2024-03-15"), (6, 1, 450.0, "2024-03-22"),
-        (7, 1, 100.0, "2023-12-31"), (8, 1, 5.0, "2025-01-01"), (9, 1, -2.5, "2024-01-01T00:00:00")],
+        (1, 5, 3.5, "2023-01-01T00:00:00"), (2, 5, 1.25, "2023-01-31"), (3, 6, -0.75, "2023-12-31"),
+        (4, 6, 64.0, "2022-12-31"), (5, 6, 32.0, "2024-01-01")],
         "payment_id bigint, account_id bigint, amount double, created_at string")
-    got = sorted(tuple(r) for r in period_totals(pay, 2024).collect())
-    assert got == [("2024-01", 1247.5, 3), ("2024-02", 1500.0, 2), ("2024-03", 1350.0, 2)]
+    assert sorted(tuple(r) for r in period_totals(pay, 2023).collect()) == [
+        ("2023-01", 4.75, 2), ("2023-12", -0.75, 1)]
 
 
-def test_hierarchy_golden(spark):
-    emp = spark.createDataFrame([(1, None), (2, 1), (3, 1), (4, 2), (5, 2), (6, 3)],
-                                "id bigint, parent bigint")
-    assert sorted((r.id, r.depth) for r in h.depths(emp).collect()) == [
-        (1, 0), (2, 1), (3, 1), (4, 2), (5, 2), (6, 2)]
+def test_depths(spark):
+    tree = spark.createDataFrame([(30, None), (10, 30), (20, 10), (40, 20), (50, 30), (60, None)],
+                                 "id bigint, parent bigint")
+    assert sorted((r.id, r.depth) for r in h.depths(tree).collect()) == [
+        (10, 1), (20, 2), (30, 0), (40, 3), (50, 1), (60, 0)]

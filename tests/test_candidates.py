@@ -2,8 +2,8 @@
 
 import os
 
-from gradeflow.plans.candidates import (ANALYSIS_ERROR, EXECUTION_ERROR, OK, PARSE_ERROR, run_query,
-                                        table_session)
+from gradeflow.plans.candidates import (ANALYSIS_ERROR, EXECUTION_ERROR, OK, PARSE_ERROR, grade_submitted_queries,
+                                        run_query, run_submitted_queries, table_session, to_cells)
 
 
 def test_run_query_outcomes(spark, data_dir):
@@ -21,3 +21,35 @@ def test_run_query_outcomes(spark, data_dir):
     assert run_query(session, "SELECT CAST(created_at AS INT) FROM payments")[1] == EXECUTION_ERROR
     # The session stays usable after failed runs.
     assert run_query(session, "SELECT COUNT(*) AS n FROM employees")[1] == OK
+
+
+def test_faults_keep_their_class_and_whole_message(spark, data_dir):
+    session = table_session(spark, os.path.join(data_dir, "sf0.001"), ["employees"])
+    # An unknown type is a parse error although its name does not say so.
+    assert run_query(session, "SELECT CAST(emp_id AS NUMBERISH) FROM employees")[1] == PARSE_ERROR
+    message = "line one " + "x" * 3000 + "\nline two"
+    _, status, error = run_query(session, f"SELECT raise_error('{message}') FROM employees")
+    assert status == EXECUTION_ERROR and "x" * 3000 in error and "line two" in error
+
+
+def test_repeated_column_names_run(spark, data_dir):
+    session = table_session(spark, os.path.join(data_dir, "sf0.001"), ["employees"])
+    result, status, _ = run_query(
+        session, "SELECT e.emp_id, m.emp_id FROM employees e JOIN employees m ON m.emp_id = e.manager_id")
+    assert status == OK and result.columns == ["pos", "emp_id", "emp_id"]
+    cells = to_cells(result, "attempt_id", 1)
+    assert cells.count() == 2 * result.count()
+
+
+def test_submitted_texts_are_run_and_graded(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    submitted = spark.read.parquet(f"{root}/submitted_queries.parquet")
+    runs = {r.candidate_id: r for r in run_submitted_queries(spark, root).collect()}
+    assert len(runs) == submitted.count()
+    grades = {r.candidate_id: r for r in grade_submitted_queries(spark, root).collect()}
+    for r in submitted.collect():
+        if not (r.sql_text or "").strip():
+            assert runs[r.candidate_id].status == PARSE_ERROR
+        if r.candidate_id in grades:
+            assert grades[r.candidate_id].status == runs[r.candidate_id].status
+    assert any(g.exact_match > 0 for g in grades.values())

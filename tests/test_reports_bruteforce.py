@@ -15,23 +15,32 @@ def _folder(data_dir, name):
     return root if os.path.isdir(root) else os.path.join(os.path.dirname(data_dir.rstrip("/")), name)
 
 
-def _python_prompt(o):
-    parts = [f"## Schema\n{o.schema_sql}", f"## Sample data\n{o.sample_data}",
-             f"## Objective\n{o.objective}", f"## Broken query\n{o.broken_query}"]
-    if o.last_query:
-        parts.append(f"## Previous attempt\n{o.last_query}")
-    if o.last_execution_result:
-        parts.append(f"## Result\n{o.last_execution_result}")
-    parts.append("Return the corrected SQL:")
-    return "\n\n".join(parts)
+def test_prompts(spark):
+    # An invented task, before a first step and after a failed one.
+    first = ("CREATE TABLE boats (id INT)", "INSERT INTO boats VALUES (4)", "SELECT idd FROM boats", "List all boats.")
+    df = spark.createDataFrame(
+        [(1, *first, None, None), (2, *first, "SELECT x FROM boats", "no column x "), (3, *first, "", "")],
+        "n int, schema_sql string, sample_data string, broken_query string, objective string, "
+        "last_query string, last_execution_result string")
+    start = """## Schema
+CREATE TABLE boats (id INT)
 
+## Sample data
+INSERT INTO boats VALUES (4)
 
-def test_prompts_match_python(spark, data_dir):
-    root = _folder(data_dir, "sf0.001")
-    obs = episodes.build_observations(spark, root).collect()
-    want = {o.attempt_id: _python_prompt(o) for o in obs}
-    got = {r.attempt_id: r.prompt for r in episodes.build_prompts(spark, root).collect()}
-    assert got == want
+## Objective
+List all boats.
+
+## Broken query
+SELECT idd FROM boats
+
+"""
+    got = [r.p for r in df.orderBy("n").select(episodes.prompt_text().alias("p")).collect()]
+    assert got == [
+        start + "Return the corrected SQL:",
+        start + "## Previous attempt\nSELECT x FROM boats\n\n## Result\nno column x \n\nReturn the corrected SQL:",
+        start + "Return the corrected SQL:",
+    ]
 
 
 def test_constraint_report_matches_python(spark, data_dir):
