@@ -88,7 +88,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, steps: int = 1500) -> Factor
         "features array<int>, stats array<double>", MAX_LABELLED)
     y = sample["label"].to_numpy()
     found = [f.values.to_numpy() for f in sample["features"]]
-    stats = np.array(sample["stats"].to_pylist()).reshape(len(y), -1)
+    stats = np.array(sample["stats"].to_pylist()).reshape(len(y), len(structure(None, None)))
     words = telling_features(sample["features"], y, MAX_WORDS)
     width = len(structure(None, None))
     centre = stats.mean(0) if len(y) else np.zeros(width)
