@@ -7,6 +7,10 @@ the text holds four fifths of the template's shingles, and with ``BANDS`` bands
 of ``ROWS`` MinHashes it is retrieved with probability 1 - (1 - 0.55^2)^20 >
 0.999.  Retrieved templates are confirmed by the share of their shingles that
 the text holds around the window.
+
+A MinHash of a template is the hash of one of its shingles, so a window without
+any template's shingle agrees with none.  Only stretches around such shingles
+are hashed for bands.
 """
 
 from __future__ import annotations
@@ -90,6 +94,9 @@ class Templates:
                 # Widths up to 8 are exact, longer ones are rounded to an eighth.
                 unit = 1 << max(len(s).bit_length() - 4, 0)
                 self.by_width.setdefault(-(-len(s) // unit) * unit, []).append(i)
+        self.shingles = np.unique(np.concatenate([*self.sets, np.empty(0, np.uint64)]))
+        self.low_bits = np.zeros(2**16, bool)
+        self.low_bits[(self.shingles & np.uint64(0xFFFF)).astype(int)] = True
         self.tables = {}
         for width, members in self.by_width.items():
             keys = np.stack([_band_keys(_min_hashes(self.sets[i]).min(1, keepdims=True))[:, 0] for i in members])
@@ -98,6 +105,18 @@ class Templates:
                 marks[band, (mix(keys[:, band]) & np.uint64(0xFFFF)).astype(int)] = True
             self.tables[width] = keys, marks
 
+    def stretches(self, shingles: np.ndarray) -> np.ndarray:
+        """Places within the longest window of a shingle that some template holds, in order."""
+        places = np.flatnonzero(self.low_bits[(shingles & np.uint64(0xFFFF)).astype(np.int64)])
+        places = places[np.isin(shingles[places], self.shingles)]
+        if not len(places):
+            return places
+        reach = max(self.by_width)
+        edges = np.zeros(len(shingles) + 1, np.int64)
+        np.add.at(edges, np.maximum(places - reach, 0), 1)
+        np.add.at(edges, np.minimum(places + reach + 1, len(shingles)), -1)
+        return np.flatnonzero(np.cumsum(edges[:-1]))
+
     def retrieve(self, hashes: np.ndarray) -> Iterator[tuple[int, int, int]]:
         """(window start, window width, template) of every window that shares a band with a template."""
         for width, members in self.by_width.items():
@@ -126,15 +145,16 @@ def scan(texts: list[str | None], templates: Templates) -> list[tuple[int, int,
         while end < len(texts) and (end == start or size + len(shingles[end]) <= _TOGETHER):
             size += len(shingles[end])
             end += 1
-        # A long text goes in parts that overlap by more than the longest window.
         together = np.concatenate(shingles[start:end])
         bounds = np.cumsum([0, *map(len, shingles[start:end])])
+        # Long stretches go in parts that overlap by more than the longest window.
+        places = templates.stretches(together)
         lap = 2 * max(templates.by_width, default=1)
-        for part in range(0, max(len(together) - lap, 1), _TOGETHER):
-            hashes = _min_hashes(together[part:part + _TOGETHER + lap])
-            if hashes.shape[1]:
-                found += [hit for at, width, t in templates.retrieve(hashes)
-                          for hit in _confirm(together, bounds, part + at, width, t, templates, start)]
+        for part in range(0, max(len(places) - lap, 1), _TOGETHER):
+            near = places[part:part + _TOGETHER + lap]
+            if len(near):
+                found += [hit for at, width, t in templates.retrieve(_min_hashes(together[near]))
+                          for hit in _confirm(together, bounds, int(near[at]), width, t, templates, start)]
         start = end
     best: list[tuple[int, int, int, int, float]] = []
     for hit in sorted(set(found)):
