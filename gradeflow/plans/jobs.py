@@ -6,6 +6,8 @@ partition overwrite, so rerunning a day replaces exactly that day's rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,10 @@ def utc_day(ts: str) -> F.Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))
 
 
+def on_days(day: F.Column, days: list[str]) -> F.Column:
+    return day.isin([dt.date.fromisoformat(d) for d in days])
+
+
 def split_attempts(attempts: DataFrame, episodes: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Distinct attempts split into usable rows and quarantined rows with a reason.
 
@@ -48,25 +54,40 @@ def ingest_attempt_log(spark: SparkSession, root: str, out_path: str | None = No
     """Write the clean attempt table partitioned by submission day, plus a quarantine table.
 
     With ``days`` (ISO dates), only attempts submitted on those days are
-    (re)written; each written day is replaced as a whole.  Returns the clean
-    table as read back.
+    (re)written; each written day is replaced as a whole in both tables, so an
+    attempt whose request arrived since moves out of quarantine.  Returns the
+    clean table as read back.
     """
     t = Tables(spark, root)
-    clean, quarantine = split_attempts(t.attempts, t.episodes)
+    attempts = t.attempts
     if days:
-        wanted = F.col("day").isin([F.lit(d).cast("date") for d in days])
-        clean, quarantine = clean.where(wanted), quarantine.where(wanted)
+        attempts = attempts.where(on_days(utc_day("submitted_at"), days))
+    clean, quarantine = split_attempts(attempts, t.episodes)
+    rewritten = attempts.select(utc_day("submitted_at").alias("day")).distinct()
+    replaced = {r["day"] for r in rewritten.collect()} | {dt.date.fromisoformat(d) for d in days or []}
     base = (out_path or scratch_path(spark, "attempt-log")).rstrip("/")
-    write_days(clean, f"{base}/attempts")
-    write_days(quarantine, f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/attempts").select(*ATTEMPT_COLUMNS, "day")
+    write_days(quarantine, f"{base}/quarantine", replaced)
+    return write_days(clean, f"{base}/attempts", replaced).select(*ATTEMPT_COLUMNS, "day")
+
 
+def write_days(df: DataFrame, path: str, replaced: set[dt.date]) -> DataFrame:
+    """Write ``df`` partitioned by ``day`` and return the whole table.
 
-def write_days(df: DataFrame, path: str) -> None:
-    """Write ``df`` partitioned by ``day``, replacing only the days it contains."""
+    Days in ``replaced`` for which ``df`` has no rows end up empty.
+    """
+    spark, schema = df.sparkSession, df.schema
     # Large days are split over several tasks, small ones share a task.
-    (df.hint("rebalance", F.col("day")).write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path))
+    df = df.hint("rebalance", F.col("day")).checkpoint()
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+       .partitionBy("day").parquet(path))
+    # A dynamic overwrite leaves days alone for which it has no rows.
+    written = {r["day"] for r in df.select("day").distinct().collect()}
+    table = spark.read.schema(schema)
+    stored = {r["day"] for r in table.parquet(path).select("day").distinct().collect()}
+    empty = spark.createDataFrame([], schema).drop("day")
+    for day in sorted((stored & replaced) - written):
+        empty.write.mode("overwrite").parquet(f"{path}/day={day.isoformat()}")
+    return table.parquet(path)
 
 
 GRADED_COLUMNS = ["attempt_id", "episode_id", "task_id", "model", "step_number", "query",
@@ -74,25 +95,42 @@ GRADED_COLUMNS = ["attempt_id", "episode_id", "task_id", "model", "step_number",
                   "values_match", "done"]
 
 
-def grade_attempt_log(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
-    """Grade the whole attempt log and write scored steps, mismatch detail and quarantine.
+def grade_attempt_log(spark: SparkSession, root: str, out_path: str | None = None,
+                      days: list[str] | None = None) -> DataFrame:
+    """Grade the attempt log and write scored steps, mismatch detail and quarantine.
 
     Attempts with an unknown episode or a seq below 1 are not graded; they go
     to ``quarantine`` with a reason.  ``steps`` holds one row per kept step;
-    ``mismatches`` every failing cell of right-count attempts.  Each run
-    replaces all three tables, so reruns never duplicate rows.
+    ``mismatches`` every failing cell of right-count attempts.
+
+    With ``days`` (ISO dates), only attempts logged on those days are taken as
+    new.  A late attempt can change which steps its episode keeps, so ``steps``
+    and ``mismatches`` are partitioned by the day of the episode's request, and
+    every request day that the new attempts touch is graded again as a whole.
+    Slices in any order, repeated or not, thus add up to one full run.
     """
     t = Tables(spark, root)
     clean, quarantine = split_attempts(t.attempts, t.episodes)
-    g = Grading(Tables(spark, root, overrides={"attempts": clean.drop("day")}))
+    quarantine = quarantine.withColumn("day", utc_day("logged_at"))
+    requests = t.episodes.select("episode_id", utc_day("requested_at").alias("day")).dropDuplicates(["episode_id"])
+    logged = t.attempts.select("episode_id", utc_day("logged_at").alias("logged_day"))
+    if days:
+        logged = logged.where(on_days(F.col("logged_day"), days))
+        quarantine = quarantine.where(on_days(F.col("day"), days))
+    touched = {r["day"] for r in requests.join(logged, "episode_id", "left_semi").select("day").distinct().collect()}
+    if days:
+        requests = requests.where(F.col("day").isin(list(touched)))
+        clean = clean.join(requests, "episode_id", "left_semi")
+    g = Grading(Tables(spark, root, overrides={"attempts": clean.drop("day")}), scoped_cells=bool(days))
     steps = g.kept.select(*[F.col("executes_credit").alias("executes") if c == "executes"
                             else F.col(c) for c in GRADED_COLUMNS])
-    base = (out_path or scratch_path(spark, "graded")).rstrip("/")
-    steps.write.mode("overwrite").parquet(f"{base}/steps")
     pairs, _ = g.comparison
-    mismatched_cells(pairs).write.mode("overwrite").parquet(f"{base}/mismatches")
-    quarantine.write.mode("overwrite").parquet(f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/steps")
+    request_days = clean.select("attempt_id", "episode_id").join(requests, "episode_id").select("attempt_id", "day")
+    base = (out_path or scratch_path(spark, "graded")).rstrip("/")
+    write_days(mismatched_cells(pairs).join(request_days, "attempt_id"), f"{base}/mismatches", touched)
+    logged_days = {r["logged_day"] for r in logged.select("logged_day").distinct().collect()}
+    write_days(quarantine, f"{base}/quarantine", logged_days)
+    return write_days(steps.join(requests, "episode_id"), f"{base}/steps", touched).select(*GRADED_COLUMNS)
 
 
 def snapshot_result(df: DataFrame, order: list, out_path: str, key: str) -> DataFrame:
@@ -110,23 +148,27 @@ def snapshot_payments(spark: SparkSession, root: str, out_path: str | None = Non
     return snap.select("payment_id", "pos", "amount")
 
 
-def upsert_episode_state(spark: SparkSession, root: str, out_path: str | None = None
-                         ) -> DataFrame:
-    """Maintain the episode-state table by merging one UTC day of logged attempts at a time.
+def upsert_episode_state(spark: SparkSession, root: str, out_path: str | None = None,
+                         days: list[str] | None = None) -> DataFrame:
+    """Merge attempts into the stored episode-state table, one UTC day of logging at a time.
 
-    Scoring depends only on each attempt and the static tables, so the log is
-    scored in one pass and checkpointed; the state is then maintained day by
-    day in logging order, each merge touching only the episodes in that day's
-    batch (see ``EpisodeStateStore``).  Re-applying a day rewrites the same
-    version.  Returns the state after the last day.
+    With ``days`` (ISO dates), only attempts logged on those days are scored
+    and merged; otherwise every day of the log is, in order.  Each merge
+    recomputes only the episodes in that day's batch (see
+    ``EpisodeStateStore``), and merging a day again changes nothing.  Returns
+    the state after the last day.
     """
     t = Tables(spark, root)
     resolved = resolve_tasks(t.episodes, t.repair_tasks).checkpoint(eager=True)
-    g = Grading(t, resolved=resolved)
+    attempts = t.attempts
+    if days:
+        attempts = attempts.where(on_days(utc_day("logged_at"), days))
+    g = Grading(Tables(spark, root, overrides={"attempts": attempts}), resolved=resolved, scoped_cells=bool(days))
     scored = (g.scored.withColumn("_day", utc_day("logged_at"))
               .select("_day", *CANDIDATE_COLUMNS).checkpoint(eager=True))
-    days = [r["_day"] for r in scored.select("_day").distinct().orderBy("_day").collect()]
+    batches = [r["_day"] for r in scored.select("_day").distinct().orderBy("_day").collect()]
     store = EpisodeStateStore(spark, out_path or scratch_path(spark, "episode-state"), resolved)
-    for version, day in enumerate(days):
+    latest = store.latest()
+    for version, day in enumerate(batches, start=0 if latest is None else latest + 1):
         store.apply(scored.where(F.col("_day") == F.lit(day)).drop("_day"), version)
     return store.state()

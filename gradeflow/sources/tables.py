@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,8 +50,17 @@ class SchemaMismatch(ValueError):
 
 
 def verify_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Raise ``SchemaMismatch`` unless the file's column names and types equal the declared ones."""
-    found = spark.read.parquet(table_path(root, name)).schema
+    """Raise ``SchemaMismatch`` if any file has a column or type that is not the declared one.
+
+    Spark reads the footers of all files in parallel and merges their schemas;
+    a column that only some files lack reads as NULL there.
+    """
+    try:
+        found = spark.read.option("mergeSchema", "true").parquet(table_path(root, name)).schema
+    except Py4JJavaError as e:
+        if "CANNOT_MERGE" not in str(e.java_exception):
+            raise
+        raise SchemaMismatch(f"{name}: files differ: {e.java_exception.getMessage()}") from e
     declared = schema_of(name)
     got = [(f.name, f.dataType.simpleString()) for f in found.fields]
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]

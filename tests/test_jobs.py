@@ -3,9 +3,12 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
-from gradeflow.plans import jobs
+from gradeflow.plans import episodes, jobs
+from gradeflow.sources.schemas import schema_of
+from gradeflow.sources.tables import SchemaMismatch, read_table, verify_schema
 from gradeflow.streaming.state_store import EpisodeStateStore
 
 
@@ -52,3 +55,76 @@ def test_state_store_merges_late_rows_and_is_idempotent(spark, scratch):
     store.apply(day2, 1)
     assert sorted(tuple(r) for r in store.state().collect()) == first
     assert first == [(1, "t1", "easy", 2, 5, False, 0.5, "b"), (2, "t2", "hard", 1, 5, True, 0.999, "x")]
+
+
+def _few_days(spark, data_dir, scratch):
+    """The attempts logged on four busy days, with the tables they need; returns (root, days)."""
+    source, root = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "tables")
+    attempts = read_table(spark, source, "attempts").withColumn("_day", jobs.utc_day("logged_at"))
+    days = sorted(r["_day"] for r in attempts.groupBy("_day").count().orderBy(F.desc("count"), "_day").take(4))
+    attempts = attempts.where(F.col("_day").isin(days)).drop("_day")
+    # Two unusable attempts, made up for this test: one without a request, one with a bad seq.
+    one = attempts.orderBy("attempt_id").limit(1)
+    no_request = one.withColumns({"attempt_id": F.expr("-1L"), "episode_id": F.expr("-1L")})
+    bad_seq = one.withColumns({"attempt_id": F.expr("-2L"), "seq": F.lit(0)})
+    attempts = attempts.unionByName(no_request).unionByName(bad_seq)
+    attempts.write.parquet(f"{root}/attempts.parquet")
+    (read_table(spark, source, "result_cells").join(attempts, "attempt_id", "left_semi")
+     .write.parquet(f"{root}/result_cells.parquet"))
+    for name in ("episodes", "repair_tasks", "golden_cells"):
+        read_table(spark, source, name).write.parquet(f"{root}/{name}.parquet")
+    return root, [d.isoformat() for d in days]
+
+
+def _rows(df):
+    return sorted(map(repr, df.select(*sorted(df.columns)).collect()))
+
+
+def test_daily_slices_add_up_to_one_full_run(spark, data_dir, scratch):
+    root, (a, b, c, d) = _few_days(spark, data_dir, scratch)
+    full, sliced = os.path.join(scratch, "full"), os.path.join(scratch, "sliced")
+    want = jobs.grade_attempt_log(spark, root, full)
+    for days in ([b], [a, c], [b, d]):
+        got = jobs.grade_attempt_log(spark, root, sliced, days)
+    assert want.count() and _rows(got) == _rows(want)
+    for table in ("mismatches", "quarantine"):
+        assert _rows(spark.read.parquet(f"{sliced}/{table}")) == _rows(spark.read.parquet(f"{full}/{table}"))
+
+
+def test_state_merged_by_days_equals_state_of_the_whole_log(spark, data_dir, scratch):
+    root, (a, b, c, d) = _few_days(spark, data_dir, scratch)
+    store = os.path.join(scratch, "state")
+    for days in ([a], [b, c], [b], [d]):
+        got = jobs.upsert_episode_state(spark, root, store, days)
+    seen = read_table(spark, root, "attempts").select("episode_id")
+    assert _rows(got) == _rows(episodes.episode_state(spark, root).join(seen, "episode_id", "left_semi"))
+
+
+def test_attempt_leaves_quarantine_once_its_request_arrives(spark, scratch):
+    # Attempts and requests made up for this test.
+    root, out, at = os.path.join(scratch, "tables"), os.path.join(scratch, "log"), dt.datetime(2026, 3, 4, 12)
+    attempts = [(1, 10, 1, at, at, "m", "SELECT 1", None, None),
+                (2, 11, 1, at + dt.timedelta(1), at, "m", None, None, None)]
+    spark.createDataFrame(attempts, schema_of("attempts")).write.parquet(f"{root}/attempts.parquet")
+    request = lambda i: spark.createDataFrame([(i, 1, at, "m", None, None)], schema_of("episodes"))
+    request(11).write.parquet(f"{root}/episodes.parquet")
+    ids = lambda table: sorted(r["attempt_id"] for r in spark.read.parquet(f"{out}/{table}").collect())
+    jobs.ingest_attempt_log(spark, root, out)
+    assert (ids("attempts"), ids("quarantine")) == ([2], [1])
+    request(10).write.mode("append").parquet(f"{root}/episodes.parquet")
+    jobs.ingest_attempt_log(spark, root, out, days=["2026-03-04"])
+    assert (ids("attempts"), ids("quarantine")) == ([1, 2], [])
+
+
+def test_one_differing_file_fails_the_load(spark, scratch):
+    path = f"{scratch}/accounts.parquet"
+    spark.sql("SELECT 1L AS account_id, 'Ida' AS name").write.parquet(path)
+    verify_schema(spark, scratch, "accounts")
+    spark.sql("SELECT 2L AS account_id, 'Bo' AS name, 3 AS extra").write.mode("append").parquet(path)
+    with pytest.raises(SchemaMismatch):
+        verify_schema(spark, scratch, "accounts")
+    other = f"{scratch}/other"
+    spark.sql("SELECT 1L AS account_id, 'Ida' AS name").write.parquet(f"{other}/accounts.parquet")
+    spark.sql("SELECT 2 AS account_id, 'Bo' AS name").write.mode("append").parquet(f"{other}/accounts.parquet")
+    with pytest.raises(SchemaMismatch):
+        verify_schema(spark, other, "accounts")
