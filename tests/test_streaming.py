@@ -1,11 +1,13 @@
 """Streaming jobs over attempt files that arrive in several parts, with a restart in between."""
 
+import datetime as dt
 import os
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from gradeflow.plans import grading, responses
+from gradeflow.sources.schemas import schema_of
 from gradeflow.sources.tables import read_table
 from gradeflow.streaming import attempts as streams
 
@@ -54,3 +56,18 @@ def test_stream_normalize_matches_batch(spark, data_dir, scratch):
     got = streams.stream_normalize_responses(spark, source + "/*", os.path.join(scratch, "out"),
                                              os.path.join(scratch, "ckpt"))
     assert _rows(got) == _rows(responses.normalize_responses(spark, root))
+
+
+def test_hourly_windows_count_late_rows_once(spark, scratch):
+    # Attempts made up for this test.
+    noon = dt.datetime(2026, 3, 4, 12)
+    row = lambda i, minutes, error=None: (i, 1, 1, noon + dt.timedelta(minutes=minutes), noon, "m", "q", None, error)
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("source", "out", "ckpt"))
+    first = [row(1, 0), row(2, 59, "no such column"), row(3, 60 * 24 * 20)]
+    _write(spark.createDataFrame(first, schema_of("attempts")), source, 1)
+    streams.stream_attempt_windows(spark, source + "/*", out, ckpt)
+    # After a restart: a repeated row, and one that is twenty days late.
+    _write(spark.createDataFrame([row(2, 59, "no such column"), row(4, 30)], schema_of("attempts")), source, 2)
+    got = streams.stream_attempt_windows(spark, source + "/*", out, ckpt)
+    assert sorted((r["window_start"], r["attempts"], r["errors"]) for r in got.collect()) == [
+        (noon, 3, 1), (noon + dt.timedelta(days=20), 1, 0)]
