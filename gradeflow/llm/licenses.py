@@ -193,7 +193,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES)
             hits = scan(batch["text"].to_pylist(), index)
             text, template, first, last, share = zip(*hits) if hits else ((),) * 5
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"].take(pa.array(text, pa.int64())), pa.array([index.names[t] for t in template], pa.string()),
+                [batch["doc_id"].take(pa.array(text, pa.int64())),
+                 pa.array([index.names[t] for t in template], pa.string()),
                  pa.array(first, pa.int64()), pa.array(last, pa.int64()), pa.array(share, pa.float64())],
                 ["doc_id", "license", "first_word", "last_word", "containment"])
     return docs.select("doc_id", "text").mapInArrow(
