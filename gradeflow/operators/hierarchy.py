@@ -136,19 +136,29 @@ def orphans(nodes: DataFrame, reached: DataFrame, node: str = "id", parent: str
         .alias("reason"))
 
 
-def subtree_totals(nodes: DataFrame, chains: DataFrame, node: str, value: str) -> DataFrame:
+def subtree_totals(nodes: DataFrame, reached: DataFrame, node: str, parent: str, value: str) -> DataFrame:
     """Per reached node: count of nodes below it and the sum of ``value`` over its subtree.
 
-    Every node contributes to each ancestor on its chain; the contributions
-    are summed with a partial aggregate per ancestor, so the root's large
-    group is combined map-side before any shuffle.
+    Each node holds the total of the levels just below it and a pointer to the
+    ancestor above those levels.  A round adds every total to that ancestor's
+    and moves the pointer to the ancestor's own, which doubles the levels
+    covered, so a tree of depth D needs about log2(D) + 1 rounds and no round
+    makes more rows than there are nodes.
     """
-    vals = nodes.select(node, F.col(value).cast("decimal(30,8)").alias("_v"))
-    with_vals = chains.select(node, "chain").join(vals, node, "inner")
-    ups = with_vals.select(F.explode("chain").alias(node), "_v")
-    below = ups.groupBy(node).agg(F.count(F.lit(1)).alias("reports"), F.sum("_v").alias("_below"))
-    out = with_vals.join(below, node, "left")
-    return out.select(
-        node,
-        F.coalesce(F.col("reports"), F.lit(0)).cast("bigint").alias("reports"),
-        (F.col("_v") + F.coalesce(F.col("_below"), F.lit(0))).cast("double").alias("subtree_salary"))
+    checkpoint_dir(nodes.sparkSession)
+    inside = nodes.join(reached.select(node), node, "left_semi")
+    totals = inside.select(F.col(node).alias("_id"), F.lit(1).cast("bigint").alias("_n"),
+                           F.col(value).cast("decimal(38,8)").alias("_sum")).checkpoint(eager=True)
+    pointers = (inside.where(F.col(parent).isNotNull())
+                .select(F.col(node).alias("_id"), F.col(parent).alias("_anc")).checkpoint(eager=True))
+    while not pointers.isEmpty():
+        gains = (pointers.join(totals, "_id").groupBy(F.col("_anc").alias("_id"))
+                 .agg(F.sum("_n").alias("_more"), F.sum("_sum").alias("_added")))
+        totals = totals.join(gains, "_id", "left").select(
+            "_id", (F.col("_n") + F.coalesce("_more", F.lit(0))).alias("_n"),
+            (F.col("_sum") + F.coalesce("_added", F.lit(0))).cast("decimal(38,8)").alias("_sum")
+        ).checkpoint(eager=True)
+        above = pointers.select(F.col("_id").alias("_anc"), F.col("_anc").alias("_next"))
+        pointers = pointers.join(above, "_anc").select("_id", F.col("_next").alias("_anc")).checkpoint(eager=True)
+    return totals.select(F.col("_id").alias(node), (F.col("_n") - 1).alias("reports"),
+                         F.col("_sum").cast("double").alias("subtree_salary"))

@@ -45,8 +45,8 @@ def management_chain(spark: SparkSession, root: str) -> DataFrame:
 def subtree_rollup(spark: SparkSession, root: str) -> DataFrame:
     """Count of direct and indirect reports and the salary total of each employee's subtree."""
     emp = _employees(spark, root)
-    d = h.depths(emp, "emp_id", "manager_id", with_chain=True)
-    return h.subtree_totals(emp, d, "emp_id", "salary")
+    reached = h.depths_by_jumping(emp, "emp_id", "manager_id")
+    return h.subtree_totals(emp, reached, "emp_id", "manager_id", "salary")
 
 
 def hierarchy_anomalies(spark: SparkSession, root: str) -> DataFrame:

@@ -46,10 +46,19 @@ def test_hierarchy_depth_chain_and_anomalies(spark):
     assert bad == {20: "missing_manager", 21: "missing_manager", 30: "cycle", 31: "cycle",
                    32: "cycle", 40: "cycle"}
     totals = {r.id: (r.reports, r.subtree_salary)
-              for r in h.subtree_totals(nodes, d, "id", "salary").collect()}
+              for r in h.subtree_totals(nodes, d, "id", "parent", "salary").collect()}
     assert totals[1] == (4, 15.0) and totals[5] == (0, 5.0) and totals[10] == (1, 21.0)
 
 
+def test_subtree_totals_of_a_long_chain_with_a_wide_end(spark):
+    # 0 <- 1 <- ... <- 299, and 200 leaves below the last one.
+    rows = [(i, i - 1 if i else None) for i in range(300)] + [(1000 + i, 299) for i in range(200)]
+    nodes = spark.createDataFrame(rows, "id bigint, parent bigint").withColumn("pay", F.lit(0.1))
+    got = {r.id: (r.reports, r.subtree_salary) for r in h.subtree_totals(nodes, nodes, "id", "parent", "pay").collect()}
+    below = {i: 499 - i if i < 300 else 0 for i, _ in rows}
+    assert got == {i: (n, (n + 1) / 10) for i, n in below.items()}
+
+
 def test_pointer_jumping_equals_level_walk(spark):
     random.seed(11)
     rows = [(i, None if i < 3 else random.randint(0, i - 1)) for i in range(400)]
