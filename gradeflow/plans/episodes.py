@@ -10,7 +10,7 @@ from gradeflow.operators import episodes as ep
 from gradeflow.operators.ordering import number_rows, top_per_group
 from gradeflow.operators.render import render_results as render_feedback
 from gradeflow.plans.grading import Grading, grading
-from gradeflow.session import scratch_path
+from gradeflow.session import checkpoint_dir, scratch_path
 
 # Sections of the prompt shown to the model, in order.
 PROMPT_CLOSING = "Return the corrected SQL:"
@@ -67,7 +67,8 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     s = _summary(grading(spark, root))
     per_model = s.groupBy("model").agg(
         F.count(F.lit(1)).alias("episodes"),
-        F.avg("score").alias("average_score"),
+        # Whole thousandths add up exactly, so equal models tie in every run.
+        (F.sum(F.round(F.col("score") * 1000).cast("bigint")) / F.count(F.lit(1)) / 1000).alias("average_score"),
         F.avg(F.col("success").cast("double")).alias("success_rate"),
         F.avg(F.col("solved").cast("double")).alias("solved_rate"),
         F.avg(F.when(F.col("solved"), F.col("steps"))).alias("mean_steps_to_solve"))
@@ -77,6 +78,33 @@ def model_leaderboard(spark: SparkSession, root: str) -> DataFrame:
                          "average_score", "success_rate", "solved_rate", "mean_steps_to_solve")
 
 
+def head_to_head(summary: DataFrame) -> DataFrame:
+    """Every two models compared on the tasks that both have tried.
+
+    ``summary`` has ``model``, ``task_name`` and ``score``, one row per episode.
+    A model's result on a task is its mean score there.  Scores are whole
+    thousandths, so means are compared exactly, as products of integers.
+    """
+    results = summary.groupBy("model", "task_name").agg(
+        F.sum(F.round(F.col("score") * 1000).cast("bigint")).cast("decimal(18,0)").alias("milli"),
+        F.count(F.lit(1)).cast("decimal(18,0)").alias("n"))
+    checkpoint_dir(summary.sparkSession)
+    results = results.checkpoint(eager=True)  # One row per model and task, read for both sides.
+    a, b = (results.select("task_name", *[F.col(c).alias(f"{c}_{side}") for c in ("model", "milli", "n")])
+            for side in "ab")
+    left, right = F.col("milli_a") * F.col("n_b"), F.col("milli_b") * F.col("n_a")
+    mean = lambda side: F.avg(F.col(f"milli_{side}").cast("double") / F.col(f"n_{side}").cast("double") / 1000)
+    return a.join(b, "task_name").where("model_a < model_b").groupBy("model_a", "model_b").agg(
+        F.count(F.lit(1)).alias("tasks"), F.count_if(left > right).alias("wins_a"),
+        F.count_if(left < right).alias("wins_b"), F.count_if(left == right).alias("ties"),
+        mean("a").alias("average_a"), mean("b").alias("average_b"))
+
+
+def model_head_to_head(spark: SparkSession, root: str) -> DataFrame:
+    """Every two models compared on shared tasks, so that neither gains from easier ones."""
+    return head_to_head(_summary(grading(spark, root)))
+
+
 def task_difficulty_report(spark: SparkSession, root: str) -> DataFrame:
     """Per catalog task: how many episodes, how often and how fast they solve it."""
     g = grading(spark, root)

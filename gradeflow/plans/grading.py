@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.text import clean_query, first_line, syntax_valid
 from gradeflow.operators import compare, episodes as ep
+from gradeflow.operators.consensus import top_results
 from gradeflow.operators.ordering import top_per_group
 from gradeflow.operators.render import render_results as render_feedback
 from gradeflow.operators.scoring import score
@@ -171,6 +172,14 @@ def row_count_drift(spark: SparkSession, root: str) -> DataFrame:
         F.avg(ratio).alias("mean_ratio"))
 
 
+def audit_expected_results(spark: SparkSession, root: str) -> DataFrame:
+    """Per task: the result most attempts agree on, to find tasks whose expected result may be wrong."""
+    g = grading(spark, root)
+    _, verdicts = g.comparison
+    attempts = g.executed.select("attempt_id", "task_id", "model").join(verdicts, "attempt_id")
+    return top_results(attempts, g.t.result_cells)
+
+
 def render_results(spark: SparkSession, root: str) -> DataFrame:
     """Feedback text per attempt: its captured rows, or its error."""
     t = Tables(spark, root)
