@@ -8,10 +8,13 @@ attempts per episode.  Applying a batch:
    episodes it touches, drops repeated attempt ids, and keeps the first five
    per episode (a window-limit plan, so a hot episode is cut map-side);
 2. recomputes those episodes' state from their candidates;
-3. writes version ``v`` of the candidates and the state: the previous version
-   without the touched episodes, plus the recomputed rows.
+3. writes both as version ``v``, which holds the touched episodes alone, so a
+   merge writes no more than its batch asks for.
 
-Version ``v`` is derived only from the newest version below ``v`` and the
+An episode's newest row is its state.  Every ``SNAPSHOT_EVERY``-th version holds
+all episodes, which bounds how many versions a reader opens.
+
+Version ``v`` is derived only from versions below ``v`` and the
 batch, so applying the same batch again (a retry after a failure, or a
 replayed micro-batch) rewrites the same version with the same rows.
 """
@@ -21,14 +24,19 @@ from __future__ import annotations
 import re
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gradeflow.operators import episodes as ep
 from gradeflow.operators.ordering import top_per_group
 
-CANDIDATE_COLUMNS = ["attempt_id", "episode_id", "seq", "submitted_at", "query",
-                     "exact_match", "reward"]
-STATE_COLUMNS = ["episode_id", "task_name", "difficulty", "step_number", "max_steps", "done",
-                 "best_reward", "current_query"]
+SCHEMAS = {
+    "candidates": "attempt_id bigint, episode_id bigint, seq int, submitted_at timestamp, query string, "
+                  "exact_match double, reward double",
+    "state": "episode_id bigint, task_name string, difficulty string, step_number int, max_steps int, "
+             "done boolean, best_reward double, current_query string",
+}
+CANDIDATE_COLUMNS, STATE_COLUMNS = ([c.split()[0] for c in ddl.split(", ")] for ddl in SCHEMAS.values())
+SNAPSHOT_EVERY = 30
 
 
 class EpisodeStateStore:
@@ -53,8 +61,17 @@ class EpisodeStateStore:
                 found.append(int(m.group(1)))
         return sorted(found)
 
-    def _read(self, kind: str, version: int) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/{kind}/v={version}")
+    def _needed(self, below: int | None = None) -> list[int]:
+        """Versions (below a given one) that together hold every episode's newest row."""
+        found = [v for v in self._versions() if below is None or v < below]
+        start = max((v for v in found if v % SNAPSHOT_EVERY == 0), default=0)
+        return [v for v in found if v >= start]
+
+    def _read(self, kind: str, versions: list[int]) -> DataFrame:
+        """Rows of some versions, with their version as ``v``."""
+        base = f"{self.path}/{kind}"
+        return (self.spark.read.schema(f"{SCHEMAS[kind]}, v int").option("basePath", base)
+                .parquet(*[f"{base}/v={v}" for v in versions]))
 
     def latest(self) -> int | None:
         versions = self._versions()
@@ -62,37 +79,25 @@ class EpisodeStateStore:
 
     def state(self) -> DataFrame:
         """The current state table (empty before the first batch)."""
-        v = self.latest()
-        if v is None:
-            return self.spark.createDataFrame([], ", ".join([
-                "episode_id bigint", "task_name string", "difficulty string",
-                "step_number int", "max_steps int", "done boolean", "best_reward double",
-                "current_query string"]))
-        return self._read("state", v)
+        versions = self._needed()
+        if not versions:
+            return self.spark.createDataFrame([], SCHEMAS["state"])
+        newest = F.max_by(F.struct(*STATE_COLUMNS), "v").alias("newest")
+        return self._read("state", versions).groupBy("episode_id").agg(newest).select("newest.*")
 
     def apply(self, scored: DataFrame, version: int) -> None:
         """Merge one batch of scored attempts (one row per attempt) as ``version``."""
-        previous = [v for v in self._versions() if v < version]
-        batch = scored.select(*CANDIDATE_COLUMNS)
-        touched = batch.select("episode_id").distinct()
-        if previous:
-            old_candidates = self._read("candidates", previous[-1])
-            old_state = self._read("state", previous[-1])
-            batch = batch.unionByName(old_candidates.join(touched, "episode_id", "left_semi"))
-        else:
-            old_candidates = old_state = None
-        merged = batch.dropDuplicates(["attempt_id"])
-        first = top_per_group(merged, ["episode_id"], ["seq", "submitted_at", "attempt_id"],
-                              ep.MAX_STEPS, name="_r").drop("_r")
-        kept = ep.trim_episodes(first)
-        fresh_state = ep.episode_state(
-            self.resolved.join(touched, "episode_id", "left_semi"), kept).select(*STATE_COLUMNS)
-        candidates = first.select(*CANDIDATE_COLUMNS)
-        state = fresh_state
-        if old_candidates is not None:
-            candidates = candidates.unionByName(
-                old_candidates.join(touched, "episode_id", "left_anti"))
-            state = state.unionByName(old_state.join(touched, "episode_id", "left_anti"))
+        batch = scored.select(*CANDIDATE_COLUMNS).persist()
+        merged = batch
+        if earlier := self._needed(below=version):
+            stored = self._read("candidates", earlier).drop("v")
+            if version % SNAPSHOT_EVERY:
+                stored = stored.join(batch.select("episode_id").distinct(), "episode_id", "left_semi")
+            merged = batch.unionByName(stored)
+        first = top_per_group(merged.dropDuplicates(["attempt_id"]), ["episode_id"],
+                              ["seq", "submitted_at", "attempt_id"], ep.MAX_STEPS, name="_r").drop("_r")
+        state = ep.episode_state(self.resolved.join(first, "episode_id", "left_semi"), ep.trim_episodes(first))
         # The candidates folder is written last: its success marker commits the version.
-        state.write.mode("overwrite").parquet(f"{self.path}/state/v={version}")
-        candidates.write.mode("overwrite").parquet(f"{self.path}/candidates/v={version}")
+        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/state/v={version}")
+        first.select(*CANDIDATE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/candidates/v={version}")
+        batch.unpersist()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from gradeflow.plans import episodes, jobs
 from gradeflow.sources.schemas import schema_of
 from gradeflow.sources.tables import SchemaMismatch, read_table, verify_schema
+from gradeflow.streaming import state_store
 from gradeflow.streaming.state_store import EpisodeStateStore
 
 
@@ -57,6 +58,19 @@ def test_state_store_merges_late_rows_and_is_idempotent(spark, scratch):
     assert first == [(1, "t1", "easy", 2, 5, False, 0.5, "b"), (2, "t2", "hard", 1, 5, True, 0.999, "x")]
 
 
+def test_state_store_reads_across_full_versions(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state_store, "SNAPSHOT_EVERY", 2)
+    resolved = spark.createDataFrame([(i, f"t{i}", "easy") for i in range(4)],
+                                     "episode_id bigint, task_name string, difficulty string")
+    store, t = EpisodeStateStore(spark, os.path.join(scratch, "store"), resolved), dt.datetime(2026, 1, 1)
+    for version, episode in enumerate([0, 1, 2, 3, 0]):
+        store.apply(_scored(spark, [(version, episode, version, t, f"q{version}", 0.0, 0.1 * version)]), version)
+        written = spark.read.parquet(f"{store.path}/state/v={version}").count()
+        assert written == (1 if version % 2 else min(version + 1, 4))
+    assert sorted((r.episode_id, r.step_number, r.current_query) for r in store.state().collect()) == [
+        (0, 2, "q4"), (1, 1, "q1"), (2, 1, "q2"), (3, 1, "q3")]
+
+
 def _few_days(spark, data_dir, scratch):
     """The attempts logged on four busy days, with the tables they need; returns (root, days)."""
     source, root = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "tables")
