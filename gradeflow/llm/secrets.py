@@ -5,14 +5,18 @@ hexadecimal runs.  Other long tokens are judged by their characters.  The
 encoding with the smallest alphabet that fits is inferred, and under the
 hypothesis that a token is random in that alphabet a chi-squared uniformity
 test, a runs test and a serial-correlation test must all stand.  A fourth
-p-value says how rarely ordinary words would repeat so few characters; over all
-documents and for each length class apart, it must pass the Benjamini-Hochberg
-rule, which bounds the share of false finds.
+p-value comes from the likelihood ratio of random characters against ordinary
+text, in which letters follow each other as in words and letter case, digits and
+signs change seldom; such a ratio reaches r by chance with probability 1/r at
+most.  Over all documents and for each length class apart, it must pass the
+Benjamini-Hochberg rule, which bounds the share of false finds.  Tokens that
+overlap a pattern find are not judged and do not count.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import log2
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,8 +45,38 @@ ALPHABETS = {
 LEAST_P = 0.001  # Each randomness test's level.
 FALSE_SHARE = 0.01  # Bound on the expected share of ordinary words among the finds.
 STEPS = 60  # P-values are compared on a grid of powers of two down to 2^-STEPS.
-# Two characters of ordinary text agree with probability PAIR, three with TRIPLE.
-PAIR, TRIPLE = 0.066, 0.0057
+# Characters of tokens: lower and upper case, digits, signs.
+CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "-_+/")
+# How often a character of one class is followed by each class in names, paths and words.
+MOVES = ((0.86, 0.04, 0.04, 0.06), (0.40, 0.50, 0.04, 0.06), (0.04, 0.04, 0.84, 0.08), (0.50, 0.20, 0.25, 0.05))
+# Row a, column b: letter b follows letter a with probability 2^-digit.  Counted over
+# program messages in 13 languages written in Latin letters, English five times.
+LETTER_PAIRS = """
+65449758585343969343668866 37892899369377399457499949
+39683992464699299583599986 39961999398686379556588978
+56446668575453868234768587 49874489199589289465599979
+48971956399574579455499979 39971997377576399674579969
+56454559775352469434859796 39951789496565379856578997
+38782969494596399544489969 38952778397377379965479768
+24882999399646349967599989 38533537496675379843569968
+86557567686442649344455997 37663977497487359364499988
+88888888888887888776087878 38652757396756389544567956
+49583885395687459842589957 39782894398787379454487958
+55654659466443649333778887 29991999399886399669699959
+29873994298694379569799948 46473687288768528772688667
+35564766565434339643786968 27652979387654469776475946
+""".split()
+
+
+def _pair_bits() -> bytes:
+    """-8 log2 of the chance in ordinary text of each character of ``CLASSES`` after each other one, row by row."""
+    signs = [(c, i) for c, members in enumerate(CLASSES) for i in range(len(members))]
+
+    def bits(a: int, i: int, b: int, j: int) -> int:
+        # A capital after a small letter starts a new word.
+        within = int(LETTER_PAIRS[i][j]) if a < 2 and b < 2 and (a, b) != (0, 1) else log2(len(CLASSES[b]))
+        return round(8 * (within - log2(MOVES[a][b])))
+    return bytes(bits(a, i, b, j) for a, i in signs for b, j in signs)
 
 
 def _spans(text: Column, pattern: str, kind: str) -> Column:
@@ -87,13 +121,25 @@ def randomness(value: Column) -> Column:
         F.transform(F.split(t, ""), lambda c: F.instr(a, c).cast("double")), lambda x: _let(
             _total(F.transform(F.split(a, ""), lambda c: F.pow(
                 F.length(t) - F.length(F.replace(t, c, F.lit(""))), F.lit(2.0)))),
-            lambda squares: _let(_total(x) / F.size(x), lambda m: _tests(x, F.length(a), squares, m))))))
+            lambda squares: _let(_total(x) / F.size(x), lambda m: _tests(
+                x, F.length(a), squares, m, _text_bits(t)))))))
 
 
-def _tests(x: Column, k: Column, squares: Column, m: Column) -> Column:
+def _text_bits(token: Column) -> Column:
+    """-log2 of the chance of a token in ordinary text, given its first character."""
+    signs = "".join(CLASSES)
+    table = F.lit(_pair_bits())
+    places = F.transform(F.split(token, ""), lambda c: F.instr(F.lit(signs), c) - 1)
+    return _let(places, lambda y: _total(F.zip_with(
+        F.slice(y, F.lit(1), F.size(y) - 1), F.slice(y, F.lit(2), F.size(y) - 1),
+        lambda a, b: F.ascii(F.substring(table, a * len(signs) + b + 1, F.lit(1)).cast("string")) / 8)))
+
+
+def _tests(x: Column, k: Column, squares: Column, m: Column, text_bits: Column) -> Column:
     """P-values of a token whose characters have places ``x`` in an alphabet of ``k``.
 
-    ``squares`` sums the squared counts of the characters; ``m`` is the mean place.
+    ``squares`` sums the squared counts of the characters; ``m`` is the mean place;
+    ``text_bits`` is -log2 of the token's chance in ordinary text.
     """
     n = F.size(x)
     # Wilson and Hilferty's cube root turns chi-squared into a normal variable.
@@ -108,12 +154,12 @@ def _tests(x: Column, k: Column, squares: Column, m: Column) -> Column:
     z_serial = F.try_divide(_total(F.transform(pairs, lambda p: (p["a"] - m) * (p["b"] - m))),
                             _total(F.transform(x, lambda v: (v - m) * (v - m)))) * F.sqrt(n)
     two_sided = lambda z: F.coalesce(2 * _normal_tail(F.abs(z)), F.lit(0.0))
-    # Ordered pairs of equal characters, against their number in ordinary text.
-    expected = n * (n - 1.0) * PAIR
-    deviation = F.sqrt(2 * expected + 4 * n * (n - 1.0) * (n - 2) * (TRIPLE - PAIR * PAIR))
+    # The best of several alphabets was taken, so the ratio is shared among them.
+    # Ordinary numbers have random digits too.
+    gain = F.when(k > 10, text_bits - (n - 1) * F.log2(k) - log2(len(ALPHABETS))).otherwise(0.0)
     return F.struct(n.alias("length"),
                     F.least(_normal_tail(z_chi), two_sided(z_runs), two_sided(z_serial)).alias("p_random"),
-                    _normal_tail((expected - (squares - n)) / deviation).alias("p_text"))
+                    F.least(F.pow(F.lit(2.0), -gain), F.lit(1.0)).alias("p_text"))
 
 
 def _length_class(length: Column) -> Column:
@@ -125,9 +171,11 @@ def random_limits(docs: DataFrame) -> dict[int, float]:
 
     Benjamini-Hochberg over the tokens of all texts, on a grid of p-values.
     """
-    tokens = (docs.select(F.explode(F.regexp_extract_all("text", F.lit(TOKEN), F.lit(0))).alias("value"))
+    tokens = (_with_candidates(docs.select("text")).select(F.explode("_tokens.value").alias("value"))
               .select(randomness(F.col("value")).alias("r")))
-    step = F.least(F.floor(-F.log2("r.p_text")), F.lit(STEPS)).cast("int")
+    # What fails a randomness test is never found, so it counts as ordinary.
+    step = F.when(F.col("r.p_random") >= LEAST_P, F.least(F.floor(-F.log2("r.p_text")), F.lit(STEPS))
+                  ).otherwise(0).cast("int")
     counts = (tokens.groupBy(_length_class(F.col("r.length")).alias("size"), step.alias("step"))
               .agg(F.count(F.lit(1)).alias("n")).collect())
     limits = {}
@@ -146,19 +194,24 @@ def _limit(length: Column, limits: dict[int, float]) -> Column:
     return F.coalesce(*own, F.lit(-1.0))
 
 
+def _with_candidates(docs: DataFrame) -> DataFrame:
+    """Add ``_base``, the pattern finds, and ``_tokens``, the long tokens apart from them."""
+    text = F.coalesce("text", F.lit(""))
+    assigned = F.filter(_spans(text, ASSIGN, "assign"), lambda s: F.length(s["value"]) >= 8)
+    df = (docs.withColumn("_base", F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
+          .withColumn("_tokens", _spans(text, TOKEN, "random")))
+    return df.withColumn("_tokens", _let(F.col("_base"), lambda base: F.filter("_tokens", lambda t: ~F.exists(
+        base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))))
+
+
 def with_secrets(docs: DataFrame, limits: dict[int, float]) -> DataFrame:
     """Add ``secrets``: (``start``, ``end``, ``kind``) of each find by start, then kind as in ``KINDS``.
 
     Positions count characters of ``text``, end exclusive.  Rows and other
     columns stay; a NULL or empty text has no finds.
     """
-    text = F.coalesce("text", F.lit(""))
-    assigned = F.filter(_spans(text, ASSIGN, "assign"), lambda s: F.length(s["value"]) >= 8)
-    df = (docs.drop("secrets").withColumn("_base", F.concat(
-              assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
-          .withColumn("_tokens", _spans(text, TOKEN, "random")))
-    apart = F.filter("_tokens", lambda t: ~F.exists("_base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))
-    random = F.filter(apart, lambda t: _let(randomness(t["value"]), lambda r: (r["p_random"] >= LEAST_P) & (
+    df = _with_candidates(docs.drop("secrets"))
+    random = F.filter("_tokens", lambda t: _let(randomness(t["value"]), lambda r: (r["p_random"] >= LEAST_P) & (
         r["p_text"] <= _limit(r["length"], limits))))
     df = df.withColumn("_random", F.when(F.size("_tokens") > 0, random).otherwise(F.col("_tokens")))
     bare = F.transform(F.concat("_base", "_random"), lambda s: F.struct(s["start"], s["kind"], s["end"]))

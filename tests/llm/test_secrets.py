@@ -57,6 +57,25 @@ def test_random_tokens_stand_out_from_words(spark):
     assert len(found - set(range(60))) <= 1
 
 
+def test_short_secrets_that_are_rare_among_long_tokens(spark):
+    rng = random.Random(6)
+    signs = string.ascii_letters + string.digits
+    words = "the river under stone walks licence water over house market green letters number table".split()
+    name = lambda: rng.choice(["_", "-", "/", ""]).join(rng.choices(words, k=6))
+    path = lambda: f"blog/{rng.randint(2000, 2030)}/{rng.randint(1, 12)}/{rng.choice(words)}-{rng.choice(words)}-walks"
+    camel = lambda: "".join(w.title() for w in rng.choices(words, k=5))
+    digest = lambda: hashlib.sha1(str(rng.random()).encode()).hexdigest()
+    number = lambda: "".join(rng.choices(string.digits, k=30))
+    rows = [(i, " ".join(rng.choice([name, path, camel, digest, number])() for _ in range(25))) for i in range(200)]
+    secret = ["".join(rng.choices(signs, k=n)) for n in (20, 24, 28, 34, 40)]
+    rows += [(1000 + i, f"see {t} here") for i, t in enumerate(secret)]
+    df = spark.createDataFrame(rows, "doc_id int, text string").repartition(8)
+    found = with_secrets(df, random_limits(df)).select("doc_id", F.explode("secrets").alias("s")).where("s.kind = 3")
+    ids = [r["doc_id"] for r in found.collect()]
+    assert sum(i >= 1000 for i in ids) >= 4
+    assert sum(i < 1000 for i in ids) <= 1
+
+
 def test_uniformity_p_values_are_uniform(spark):
     rng = random.Random(5)
     df = spark.createDataFrame([("".join(rng.choices("0123456789abcdef", k=64)),) for _ in range(2000)], "v string")
