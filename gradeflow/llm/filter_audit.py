@@ -101,8 +101,7 @@ def failure_counts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     first = F.min("doc_id").over(Window.partitionBy("digest"))
     texts = texts.withColumn("firsts", F.when(F.col("nameless"), F.col("n"))
                              .when(F.col("doc_id") == first, F.col("firsts")).otherwise(0))
-    split = F.explode(F.array(F.struct("mask", F.col("firsts").alias("docs")),
-                              F.struct((F.col("mask") + 16).alias("mask"), (F.col("n") - F.col("firsts")).alias("docs"))))
+    split = F.expr("explode(array(struct(mask, firsts AS docs), struct(mask + 16 AS mask, n - firsts AS docs)))")
     return (texts.select("part", "good", "toxic", split.alias("row")).select("part", "row.*", "good", "toxic")
             .groupBy("part", "mask").agg(F.sum("docs").alias("docs"), F.sum(F.expr("docs * good")).alias("good"),
                                          F.sum(F.expr("docs * toxic")).alias("toxic")))

@@ -130,6 +130,7 @@ def whitened_embeddings(spark, root: str) -> DataFrame:
     """
     white = whiten(read(spark, root, "embeddings"))
     return white.select("*", F.posexplode("whitened").alias("place", "value")).select(
-        "vec_id", (F.col("place") + 1).alias("component"), "n", F.expr("try_cast(deviation AS BIGINT)").alias("deviation"),
+        "vec_id", (F.col("place") + 1).alias("component"), "n",
+        F.expr("try_cast(deviation AS BIGINT)").alias("deviation"),
         F.col("value").alias("whitened"), F.element_at("explained", F.col("place") + 1).alias("explained"),
         "identity_error")

@@ -48,7 +48,8 @@ def test_every_order_of_odd_documents(spark):
     rng = random.Random(5)
     texts = [None, "", "  \t", "ABC", "a | b", "  x\x0by", "\U0001F600" * 40 + "A"]
     for _ in range(25):
-        words = [rng.choice(["w%d" % i for i in range(rng.choice([20, 900]))]) for _ in range(rng.choice([50, 199, 200, 400]))]
+        different, count = rng.choice([20, 900]), rng.choice([50, 199, 200, 400])
+        words = [f"w{rng.randrange(different)}" for _ in range(count)]
         texts.append(" ".join(words + ["LOUD"] * rng.choice([0, 0, 30]) + ["100%"] * rng.choice([0, 0, 1])))
     rows = [(i, rng.choice(texts), rng.choice(["en", "de", "", None]), None, None, 7) for i in range(120)]
     rows += [rows[3], rows[3], (None, texts[9], "en", None, None, None), (None, texts[9], "en", None, None, None)]

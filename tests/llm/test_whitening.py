@@ -50,7 +50,8 @@ def test_equals_direct_computation(spark, copies_count, scale):
 def test_little_to_whiten(spark):
     assert whiten(spark.createDataFrame([], SCHEMA)).count() == 0
     assert whiten(spark.createDataFrame([(1, [], 0), (2, None, 0)], SCHEMA)).count() == 0
-    rows = whiten(spark.createDataFrame([(1, [0.5, 1.0], 0), (1, [0.5, 1.0], 0), (None, [0.5, 1.0], 0)], SCHEMA)).collect()
+    same = [(1, [0.5, 1.0], 0), (1, [0.5, 1.0], 0), (None, [0.5, 1.0], 0)]
+    rows = whiten(spark.createDataFrame(same, SCHEMA)).collect()
     assert [(r.n, int(r.deviation), r.whitened, r.explained) for r in rows] == [(3, 0, [0.0, 0.0], [0.0, 0.0])] * 3
     short = whiten(spark.createDataFrame([(1, [1.0], 0), (2, [1.0, 0.0], 0), (3, [0.0, 1.0], 0)], SCHEMA)).collect()
     assert {r.vec_id: r.whitened[0] for r in short}[1] == {r.vec_id: r.whitened[0] for r in short}[2] != 0
