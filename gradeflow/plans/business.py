@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.operators.money import exact_product_sum, exact_sum
 from gradeflow.operators.ordering import number_rows, top_per_group
+from gradeflow.operators.slices import running_totals
 from gradeflow.sources.tables import Tables
 
 
@@ -216,3 +217,29 @@ def department_payroll(spark: SparkSession, root: str) -> DataFrame:
         exact_sum("salary").alias("total_salary"),
         F.avg(F.col("salary").cast("decimal(30,8)")).cast("double").alias("avg_salary"),
         F.max("salary").alias("max_salary"))
+
+
+def outsold_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, how many are both strictly cheaper and sold strictly more.
+
+    A larger number of units agrees with a smaller one down to some bit, where
+    it has 1 and the other 0.  So for each bit, products meet only those that
+    share the bits above it, and a running count along the price answers them:
+    rows grow with the products times the bits of the highest number of units.
+    """
+    t = Tables(spark, root)
+    sold = t.order_lines.groupBy("product_id").agg(F.sum("quantity").alias("units"))
+    products = (t.products.join(sold, "product_id", "left")
+                .select("product_id", "price", F.coalesce("units", F.lit(0)).alias("units")))
+    low, high = products.agg(F.min("units"), F.max("units")).first()
+    if low is None:
+        return products.withColumn("outsold_by", F.lit(0).cast("bigint"))
+    bits = max(1, (high - low).bit_length())
+    levels = (products.withColumn("above", F.col("units") - low)
+              .withColumn("bit", F.explode(F.sequence(F.lit(0), F.lit(bits - 1))))
+              .withColumn("one", F.expr("shiftright(above, bit) & 1"))
+              .withColumn("above", F.expr("shiftright(above, bit + 1)")))
+    # At one price, products ask before they count.
+    counted = running_totals(levels, ["price", "one"], {"more": "one"}, by=("bit", "above"))
+    return (counted.groupBy("product_id", "price", "units")
+            .agg(F.sum(F.expr("IF(one = 0, more, 0)")).alias("outsold_by")))

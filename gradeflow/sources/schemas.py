@@ -37,6 +37,11 @@ GRADING_DDL = {
 
 TABLE_DDL = {**BUSINESS_DDL, **GRADING_DDL}
 
+# What users of the products do; read as a log of its own.
+EVENT_DDL = {
+    "events": "event_id BIGINT, ts TIMESTAMP, user_id BIGINT, event_type STRING, value DOUBLE, props STRING",
+}
+
 # Primary keys of each table (golden and result cells are keyed per cell).
 PRIMARY_KEYS = {
     "employees": ["emp_id"],
@@ -75,7 +80,7 @@ REFERENCES = [
 
 def schema_of(name: str) -> StructType:
     """The declared ``StructType`` of a table."""
-    return StructType.fromDDL(TABLE_DDL[name])
+    return StructType.fromDDL({**TABLE_DDL, **EVENT_DDL}[name])
 
 
 def column_names(name: str) -> list[str]:
