@@ -2,14 +2,17 @@
 
 import datetime as dt
 import os
+import random
 
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from gradeflow.plans import grading, responses
+from gradeflow.plans import episodes, grading, responses
 from gradeflow.sources.schemas import schema_of
 from gradeflow.sources.tables import read_table
 from gradeflow.streaming import attempts as streams
+from gradeflow.streaming.attempts import stream_match_requests
+from gradeflow.streaming.sessions import stream_user_sessions
 
 
 def _parts(spark, root, table, arrival, parts):
@@ -71,3 +74,75 @@ def test_hourly_windows_count_late_rows_once(spark, scratch):
     got = streams.stream_attempt_windows(spark, source + "/*", out, ckpt)
     assert sorted((r["window_start"], r["attempts"], r["errors"]) for r in got.collect()) == [
         (noon, 3, 1), (noon + dt.timedelta(days=20), 1, 0)]
+
+
+def _sessions_by_loop(events):
+    out, last = [], {}
+    for event_id, ts, user in sorted(set(events), key=lambda e: (e[1] is None, e[1])):
+        if ts is None or user is None:
+            continue
+        if user in last and ts - last[user][2] < dt.timedelta(minutes=30):
+            last[user][2], last[user][3] = ts, last[user][3] + 1
+        else:
+            last[user] = [user, ts, ts, 1]
+            out.append(last[user])
+    return sorted(map(tuple, out))
+
+
+def test_sessions_close_and_survive_restart(spark, scratch):
+    # Events made up for this test: gaps of just under, exactly and over 30 minutes.
+    noon, rng = dt.datetime(2026, 3, 4, 12), random.Random(6)
+    events, at = [], {1: noon, 2: noon, 3: noon}
+    for i in range(240):
+        user = rng.choice([1, 1, 1, 2, 3])
+        at[user] += rng.choice([dt.timedelta(minutes=30), dt.timedelta(minutes=30, microseconds=-1),
+                                dt.timedelta(minutes=4), dt.timedelta(hours=3), dt.timedelta(0)])
+        events.append((i, at[user], user))
+    events.sort(key=lambda e: e[1])
+    source, out, ckpt = (os.path.join(scratch, name) for name in ("source", "out", "ckpt"))
+    for part in range(4):
+        rows = events[max(0, 60 * part - 3):60 * part + 60] + [(999, None, 1), (998, events[60 * part][1], None)]
+        _write(spark.createDataFrame([(*r, "view", None, None) for r in rows], schema_of("events")), source, part)
+        got = stream_user_sessions(spark, source + "/*", out, ckpt)
+        assert sorted(map(tuple, got.collect())) == _sessions_by_loop(events[:60 * part + 60])
+    # Only sessions that a later event could still extend are held in the state.
+    held = spark.read.format("statestore").load(ckpt).select("value.max").collect()
+    assert 0 < len(held) <= 3 and min(r[0] for r in held) > events[-1][1] - dt.timedelta(minutes=41)
+
+
+def test_late_requests_and_attempts_match(spark, scratch):
+    # Requests and attempts made up for this test; episode 4 is never requested.
+    noon = dt.datetime(2026, 3, 4, 12)
+    later = lambda minutes: noon + dt.timedelta(minutes=minutes)
+    attempt = lambda i, episode, minutes: (i, episode, 1, later(minutes), noon, "m", "q", None, None)
+    request = lambda episode, minutes: (episode, 1, later(minutes), "m", None, None)
+    asked, tried, out, ckpt = (os.path.join(scratch, name) for name in ("asked", "tried", "out", "ckpt"))
+
+    def run():
+        got = stream_match_requests(spark, tried + "/*", asked + "/*", out, ckpt)
+        return sorted((r.attempt_id, r.episode_id, r.matched, r.requested_at, r.seconds) for r in got.collect())
+
+    _write(spark.createDataFrame([attempt(1, 1, 5), attempt(2, 2, 5), attempt(3, 4, 5)], schema_of("attempts")), tried, 1)
+    _write(spark.createDataFrame([request(1, 4), request(3, 9), request(1, 4)], schema_of("episodes")), asked, 1)
+    assert run() == [(1, 1, True, later(4), 60.0), (2, 2, False, None, None), (3, 4, False, None, None)]
+    # After a restart: a request that comes after its attempt, and an attempt long after its request.
+    _write(spark.createDataFrame([attempt(4, 3, 8), attempt(1, 1, 5)], schema_of("attempts")), tried, 2)
+    _write(spark.createDataFrame([request(2, 5), request(3, 9)], schema_of("episodes")), asked, 2)
+    assert run() == [(1, 1, True, later(4), 60.0), (2, 2, True, later(5), 0.0), (3, 4, False, None, None),
+                     (4, 3, True, later(9), -60.0)]
+
+
+def test_episode_state_survives_restart_and_late_steps(spark, data_dir, scratch):
+    root = os.path.join(data_dir, "sf0.001")
+    attempts = read_table(spark, root, "attempts")
+    source, store, ckpt = (os.path.join(scratch, name) for name in ("source", "store", "ckpt"))
+    # Later steps first, in two batches; after a restart come the first steps and many repeats.
+    late = attempts.where("seq > 1")
+    _write(late.where("attempt_id % 2 = 0"), source, 1)
+    _write(late.where("attempt_id % 2 = 1"), source, 2)
+    before = streams.stream_episode_state(spark, root, source + "/*", store, ckpt)
+    tried = attempts.select("episode_id").distinct()
+    expected = _rows(episodes.episode_state(spark, root).join(tried, "episode_id", "left_semi"))
+    assert _rows(before) != expected
+    _write(attempts.where("seq = 1 OR attempt_id % 3 = 0"), source, 3)
+    assert _rows(streams.stream_episode_state(spark, root, source + "/*", store, ckpt)) == expected
