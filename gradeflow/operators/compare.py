@@ -109,6 +109,28 @@ def cell_mismatch() -> Column:
     return ~(both & F.coalesce(ok, F.lit(False)))
 
 
+# What ``cell_mismatch`` looks at, as plain numbers and flags that are never NULL.
+CELL_KEYS = ["name", "readable", "number", "is_float", "is_text", "text", "value"]
+
+
+def with_cell_keys(named: DataFrame) -> DataFrame:
+    """Add ``CELL_KEYS`` to cells, for comparing rows outside a join.
+
+    Names, texts and other values are hashed; they are equal under the rule
+    where their hashes are.
+    """
+    number = _number("")
+    return named.withColumns({
+        "name": F.xxhash64("column_name"),
+        "readable": number.isNotNull(),
+        "number": F.coalesce(number, F.lit(0.0)),
+        "is_float": F.col("kind") == "float",
+        "is_text": F.col("kind") == "text",
+        "text": F.xxhash64(F.lower(py_strip(_as_text("")))),
+        "value": F.xxhash64("kind", F.when(F.col("kind") == "int", F.col("i64"))),
+    })
+
+
 def paired_cells(actual_named: DataFrame, expected_named: DataFrame) -> DataFrame:
     """Full outer join of actual and expected cells on (attempt_id, pos, column_name)."""
     a = actual_named.select("attempt_id", "pos", "column_name",

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.functions.text import clean_query, first_line, syntax_valid
 from gradeflow.operators import compare, episodes as ep
+from gradeflow.operators.alignment import diff_rows
 from gradeflow.operators.consensus import top_results
 from gradeflow.operators.ordering import top_per_group
 from gradeflow.operators.render import render_results as render_feedback
@@ -127,6 +128,12 @@ def align_results(spark: SparkSession, root: str) -> DataFrame:
     return compare.align_results(g.executed, g.t.result_cells, g.t.golden_cells)
 
 
+def diff_result_rows(spark: SparkSession, root: str) -> DataFrame:
+    """For every executed attempt, the expected rows it lacks and the result rows it has too many."""
+    g = grading(spark, root)
+    return diff_rows(g.counts, g.comparison[1], g.t.result_cells, g.t.golden_cells)
+
+
 def compare_cells(spark: SparkSession, root: str) -> DataFrame:
     """Every failing cell of executed attempts with the right row count."""
     pairs, _ = grading(spark, root).comparison

@@ -25,6 +25,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # In Spark 4.1 a union can report a partitioning that its rows don't have, so that groups fall apart.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
 }
 
