@@ -2,8 +2,8 @@
 
 Spark SQL can only be planned on the driver, so each distinct submitted text
 is planned there and executed as its own distributed job; results never pass
-through the driver.  A text is wrapped as a subquery, so commands (DDL, DML,
-several statements) fail to parse instead of running.  Every output column is
+through the driver.  A text must parse by itself and wrapped as a subquery, so
+commands (DDL, DML, several statements) fail to parse instead of running.  Every output column is
 computed before a run counts as executed (a count alone would prune columns
 and hide their errors).  A run is cancelled by job tag after its time limit.
 
@@ -80,13 +80,17 @@ def run_query(session: SparkSession, text: str, timeout_s: float = 120.0
     if not text or not text.strip():
         return None, PARSE_ERROR, "empty query"
     try:
+        # The text must be a query by itself: a bracket could close the one around it.
+        session.sql("EXPLAIN " + text.strip().rstrip("; \t\r\n"))
         df = session.sql(as_query(text))
     except PySparkException as exc:
         kind = PARSE_ERROR if isinstance(exc, ParseException) else ANALYSIS_ERROR
         return None, kind, error_text(exc)
     tag = f"run-{uuid.uuid4().hex}"
-    timer = threading.Timer(timeout_s, lambda: session.interruptTag(tag))
-    session.addTag(tag)
+    context = session.sparkContext
+    # A session's own tags don't reach the jobs of a checkpoint; the context's do.
+    timer = threading.Timer(timeout_s, lambda: context.cancelJobsWithTag(tag))
+    context.addJobTag(tag)
     started = time.monotonic()
     timer.start()
     try:
@@ -97,7 +101,7 @@ def run_query(session: SparkSession, text: str, timeout_s: float = 120.0
         return None, EXECUTION_ERROR, error_text(exc)
     finally:
         timer.cancel()
-        session.removeTag(tag)
+        context.removeJobTag(tag)
     return result, OK, None
 
 

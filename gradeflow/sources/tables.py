@@ -7,6 +7,7 @@ Catalyst can prune columns and push filters into the scan.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from py4j.protocol import Py4JJavaError
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from gradeflow.sources.schemas import TABLE_DDL, schema_of
 
 
+FOOTERS_AT_ONCE = 32
+
+
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
@@ -50,10 +54,11 @@ class SchemaMismatch(ValueError):
 
 
 def verify_schema(spark: SparkSession, root: str, name: str) -> None:
-    """Raise ``SchemaMismatch`` if any file has a column or type that is not the declared one.
+    """Raise ``SchemaMismatch`` if any file's columns or types are not the declared ones.
 
-    Spark reads the footers of all files in parallel and merges their schemas;
-    a column that only some files lack reads as NULL there.
+    Spark reads the footers of all files in parallel and merges their schemas.
+    That hides a column that only some files lack, so each file is asked for its
+    own columns as well.
     """
     try:
         found = spark.read.option("mergeSchema", "true").parquet(table_path(root, name)).schema
@@ -66,6 +71,24 @@ def verify_schema(spark: SparkSession, root: str, name: str) -> None:
     want = [(f.name, f.dataType.simpleString()) for f in declared.fields]
     if got != want:
         raise SchemaMismatch(f"{name}: declared {want}, file has {got}")
+    files = spark.read.schema(declared).parquet(table_path(root, name)).inputFiles()
+    if len(files) > 1:
+        with ThreadPoolExecutor(FOOTERS_AT_ONCE) as pool:
+            for file, columns in zip(files, pool.map(lambda f: _file_columns(spark, f), files)):
+                if lacking := set(declared.names) - columns:
+                    raise SchemaMismatch(f"{name}: {file} lacks {sorted(lacking)}")
+
+
+def _file_columns(spark: SparkSession, file: str) -> set[str]:
+    """Column names in one Parquet file's footer."""
+    jvm = spark.sparkContext._jvm
+    source = jvm.org.apache.parquet.hadoop.util.HadoopInputFile.fromPath(
+        jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file)), spark.sparkContext._jsc.hadoopConfiguration())
+    reader = jvm.org.apache.parquet.hadoop.ParquetFileReader.open(source)
+    try:
+        return {field.getName() for field in reader.getFileMetaData().getSchema().getFields()}
+    finally:
+        reader.close()
 
 
 def load_tables(spark: SparkSession, root: str, names: list[str] | None = None

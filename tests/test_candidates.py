@@ -1,9 +1,11 @@
 """Running submitted SQL: outcomes become data, and results keep their order as positions."""
 
 import os
+import time
 
-from gradeflow.plans.candidates import (ANALYSIS_ERROR, EXECUTION_ERROR, OK, PARSE_ERROR, grade_submitted_queries,
-                                        run_query, run_submitted_queries, table_session, to_cells)
+from gradeflow.plans.candidates import (ANALYSIS_ERROR, EXECUTION_ERROR, OK, PARSE_ERROR, TIMEOUT,
+                                        grade_submitted_queries, run_query, run_submitted_queries, table_session,
+                                        to_cells)
 
 
 def test_run_query_outcomes(spark, data_dir):
@@ -53,3 +55,23 @@ def test_submitted_texts_are_run_and_graded(spark, data_dir):
         if r.candidate_id in grades:
             assert grades[r.candidate_id].status == runs[r.candidate_id].status
     assert any(g.exact_match > 0 for g in grades.values())
+
+
+def test_text_must_be_a_query_by_itself(spark, data_dir):
+    session = table_session(spark, os.path.join(data_dir, "sf0.001"), ["employees"])
+    for text in ("SELECT 1 AS a) UNION ALL (SELECT 2 AS a", "EXTENDED SELECT 1", "SELECT 1) -- ("):
+        assert run_query(session, text)[1] == PARSE_ERROR, text
+    for text in ("(SELECT 1 AS a) UNION ALL (SELECT 2 AS a);", "WITH t AS (SELECT 1 AS a) SELECT a FROM t -- last"):
+        assert run_query(session, text)[1] == OK, text
+
+
+def test_runaway_query_ends_at_its_limit(spark, data_dir):
+    session = table_session(spark, os.path.join(data_dir, "sf0.001"), ["employees"])
+    # Made up to run far beyond the limit: every combination of four employees.
+    endless = "SELECT SUM(a.salary * b.salary / (c.salary + d.salary)) AS s FROM " + ", ".join(
+        f"employees {name}" for name in "abcd")
+    started = time.monotonic()
+    result, status, error = run_query(session, endless, timeout_s=1)
+    assert (result, status) == (None, TIMEOUT) and "1 second" in error
+    assert time.monotonic() - started < 60
+    assert run_query(session, "SELECT COUNT(*) AS n FROM employees")[1] == OK
