@@ -9,29 +9,33 @@ A, which drives every step:
    with nothing.  Counting a fixed low range of the hash space settles this
    for most classes at a fraction of the shuffle.
 3. Each remaining class keeps its ``allowed + 1`` rarest shingles (its short
-   inverted lists).  Linked classes share one of these, so the components over
-   those lists, called families, hold every link.
+   inverted lists).  Linked classes share one of these, and the place of the
+   first one they share bounds how much they overlap, so each entry of a list
+   allows partners up to a certain size only.  The components over entries that
+   allow each other, called families, hold every link.
 4. In each family an in-memory index answers one T-occurrence query per class
    by DivideSkip (Li, Lu and Lu, 2008): short lists are merged, long lists are
    probed by binary search for the few candidates left.
 
 A family larger than one block is searched block by block, each together with
 the same few pivot classes; afterwards only classes outside the family's main
-component are searched against all its blocks.
+component are searched against the blocks that hold one of their lists.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gradeflow.llm.components import Forest, components
+from gradeflow.llm.membership import likely_among
 from gradeflow.llm.shingles import shingle_set
 from gradeflow.llm.stages import stored
 from gradeflow.llm.tables import read
@@ -42,6 +46,8 @@ COUNTED_SHARE = 0.25
 BLOCK_SHINGLES = 2_000_000
 # Classes of a family that join every block.
 PIVOTS = 8
+# Each range of set sizes ends at this many times its start.
+SIZE_STEP = 1.05
 
 
 def allowed(size, percent: int):
@@ -151,15 +157,16 @@ def _block_links(percent: int):
     return run
 
 
-def _families(sketches: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
-    """(``cls``, ``family``) of the classes that may link with another."""
+def _candidates(sketches: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """Where classes that may link with another meet (see ``_meetings``)."""
     need = F.expr(f"n_shingles * {100 - percent} div 100 + 1")
     own = (sketches.select("cls", F.explode("low").alias("token"))
            .groupBy("token").agg(F.min("cls").alias("cls"), F.max("cls").alias("top"))
            .where("cls = top").groupBy("cls").agg(F.count(F.lit(1)).alias("own")))
-    active = (classes.join(own, "cls", "left")
-              .where(F.coalesce("own", F.lit(0)) < need).select("doc_id", "cls", need.alias("need")))
-    postings = stored(sketches.select("doc_id", "cls", "low").join(active, ["doc_id", "cls"])
+    active = stored(classes.join(own, "cls", "left").where(F.coalesce("own", F.lit(0)) < need)
+                    .select("doc_id", "cls", need.alias("need")), "active")
+    likely = sketches.where(likely_among("doc_id", active.select("doc_id").where("doc_id IS NOT NULL")))
+    postings = stored(likely.select("doc_id", "cls", "low").join(active, ["doc_id", "cls"])
                       .dropDuplicates(["cls"])
                       .select("cls", "need", F.explode("low").alias("token")), "postings")
     df = postings.groupBy("token").agg(F.count(F.lit(1)).alias("df"))
@@ -168,10 +175,35 @@ def _families(sketches: DataFrame, classes: DataFrame, percent: int) -> DataFram
     counted = f"token >= 0 AND token < {int(COUNTED_SHARE * 2**64)}L"
     rarest = Window.partitionBy("cls").orderBy(
         F.expr(f"NOT ({counted})"), F.expr(f"IF({counted}, df, 0)"), F.expr("token < 0"), "token")
-    lists = stored(postings.join(df, "token").withColumn("place", F.row_number().over(rarest))
-                   .where("place <= need AND df > 1").select("cls", "token"), "lists")
-    hubs = lists.groupBy("token").agg(F.min("cls").alias("b"))
-    return components(lists.join(hubs, "token").select(F.col("cls").alias("a"), "b").distinct())
+    lists = (postings.join(df, "token").withColumn("place", F.row_number().over(rarest))
+             .where("place <= need AND df > 1").join(classes.select("cls", "n_shingles"), "cls"))
+    return stored(_meetings(lists, percent), "meetings")
+
+
+def _meetings(lists: DataFrame, percent: int) -> DataFrame:
+    """(``cls``, ``token``, ``range``): classes that may link share a token and a range of sizes.
+
+    If a token is the first that two sets share, the smaller one's place of it
+    allows sets up to ``most``; the larger one stands in the range of its own size.
+    """
+    most = F.expr(f"least((n_shingles - place + 1) * {100 + percent} - n_shingles * {percent},"
+                  f" n_shingles * 100) div {percent}")
+
+    def size_range(size: Column) -> Column:
+        return F.floor(F.log(F.greatest(size, F.lit(1))) / math.log(SIZE_STEP)).cast("int")
+
+    own = size_range(F.col("n_shingles"))
+    last = F.when(F.col("most") >= F.col("n_shingles"), size_range(F.col("most")))
+    lists = (lists.withColumn("most", most).where(f"100 * most >= {percent} * n_shingles")
+             .select("cls", "token", own.alias("own"), last.alias("last")))
+    entries = lists.select("cls", "token", F.explode(F.sequence("own", F.coalesce("last", "own"))).alias("range"),
+                           "own", F.isnotnull("last").alias("smaller"))
+    # A range without a set of that size, or without a smaller partner, links nothing.
+    shared = entries.groupBy("token", "range").agg(
+        F.min("cls").alias("hub"), F.max("cls").alias("other"), F.max(F.expr("range = own")).alias("larger"),
+        F.max("smaller").alias("smaller")).where("hub <> other AND larger AND smaller")
+    return (entries.join(shared.select("token", "range", "hub"), ["token", "range"])
+            .select("cls", "token", "range", "hub"))
 
 
 def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -189,14 +221,17 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
         "doc_id bigint, n_shingles bigint, cls bigint, low array<bigint>"), "sketches")
     classes = stored(sketches.where("cls IS NOT NULL").groupBy("cls").agg(
         F.min("doc_id").alias("doc_id"), F.max("n_shingles").alias("n_shingles")), "classes")
-    families = _families(sketches.where("cls IS NOT NULL"), classes, percent)
+    meetings = _candidates(sketches.where("cls IS NOT NULL"), classes, percent)
+    families = components(meetings.select(F.col("cls").alias("a"), F.col("hub").alias("b")).distinct())
     # A component is named by its smallest node, which has no row of its own.
     families = families.union(families.select("component", "component").distinct())
     members = families.select(F.col("node").alias("cls"), F.col("component").alias("family")).join(
         classes, "cls")
     blocks = members.groupBy("family").agg(
         F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    members = stored(members.join(blocks, "family").join(docs, "doc_id")
+    # Few texts have a member's id; the others need not be shuffled.
+    texts = docs.where(likely_among("doc_id", members.select("doc_id")))
+    members = stored(members.join(blocks, "family").join(texts, "doc_id")
                      .select("cls", "family", "blocks", "text")
                      .mapInArrow(_whole_sets(width),
                                  "cls bigint, family bigint, blocks int, shingles array<bigint>")
@@ -213,7 +248,7 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
                    .groupBy("family", "block").applyInPandas(search_blocks, "a bigint, b bigint"), "links")
     found = components(links)
     if not large.isEmpty():
-        links = links.union(_stragglers(large, found, search_blocks))
+        links = links.union(_stragglers(large, found, meetings, search_blocks))
         found = components(links)
     labels = (classes.join(found, classes.cls == found.node, "left")
               .select("cls", "doc_id", F.coalesce("component", "cls").alias("component")))
@@ -223,20 +258,29 @@ def jaccard_components(docs: DataFrame, width: int = 5, percent: int = 80) -> Da
             .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
-def _stragglers(large: DataFrame, found: DataFrame, search_blocks) -> DataFrame:
-    """Links of classes outside their family's main component, against all blocks of the family."""
+def _stragglers(large: DataFrame, found: DataFrame, meetings: DataFrame, search_blocks) -> DataFrame:
+    """Links of classes outside their family's main component, from the blocks where they may have one."""
     known = (large.join(found, large.cls == found.node, "left")
              .withColumn("component", F.coalesce("component", "cls")).drop("node"))
     sizes = known.groupBy("family", "component").agg(F.count(F.lit(1)).alias("n"))
     main = sizes.groupBy("family").agg(F.max_by("component", F.struct("n", "component")).alias("main"))
-    known = known.join(main, "family")
-    shape = ["cls", "family", "block", "shingles", "component"]
-    asking = (known.where("component <> main")
-              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-              .select(*shape, F.lit(True).alias("asks")))
-    asked = known.select(*shape, F.lit(False).alias("asks"))
-    return stored(asking.union(asked).groupBy("family", "block")
-                  .applyInPandas(search_blocks, "a bigint, b bigint"), "links")
+    known = stored(known.join(main, "family"), "known")
+    place = ["token", "range"]
+    held = known.select("cls", "block").join(meetings.select("cls", *place), "cls").select(*place, "block").distinct()
+    visits = (known.where("component <> main").select("cls").join(meetings.select("cls", *place), "cls")
+              .join(held, place).select("cls", "block").distinct())
+    asking = stored(known.where("component <> main").drop("block").join(visits, "cls"), "asking")
+    # Many askers of a block are cut into parts of bounded size, each with the whole block.
+    parts = asking.groupBy("family", "block").agg(
+        F.ceil(F.sum(F.size("shingles")) / BLOCK_SHINGLES).cast("int").alias("parts"))
+    shape = ["cls", "family", "block", "part", "shingles", "component", "asks"]
+    asking = (asking.join(parts, ["family", "block"]).withColumn("part", F.pmod(F.xxhash64("cls"), "parts").cast("int"))
+              .withColumn("asks", F.lit(True)))
+    asked = (known.join(parts, ["family", "block"]).withColumn("asks", F.lit(False))
+             .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))))
+    group = ["family", "block", "part"]
+    return stored(asking.select(*shape).groupBy(*group).cogroup(asked.select(*shape).groupBy(*group)).applyInPandas(
+        lambda a, b: search_blocks(pd.concat([a, b])), "a bigint, b bigint"), "links")
 
 
 def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -248,7 +292,10 @@ def without_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFr
     found = jaccard_components(docs, width, percent).where("doc_id IS NOT NULL")
     ids = stored(found.groupBy("doc_id").agg(F.max(F.expr("doc_id = component_id")).alias("leads"),
                                              F.count(F.lit(1)).alias("n")), "ids")
-    kept = docs.join(ids.where("NOT leads").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    copies = ids.where("NOT leads").select("doc_id")
+    # Only rows that may be copies are shuffled to find out.
+    likely = likely_among("doc_id", copies)
+    kept = docs.where(~likely).union(docs.where(likely).join(copies, "doc_id", "left_anti").select(docs.columns))
     if ids.where("n > 1").isEmpty():
         return kept
     named = kept.where("doc_id IS NOT NULL").dropDuplicates(["doc_id", "text"])
