@@ -44,6 +44,7 @@ ALPHABETS = {
 }
 LEAST_P = 0.001  # Each randomness test's level.
 FALSE_SHARE = 0.01  # Bound on the expected share of ordinary words among the finds.
+BLOCK = 1_000  # Characters of a text that are cut out together.
 STEPS = 60  # P-values are compared on a grid of powers of two down to 2^-STEPS.
 # Characters of tokens: lower and upper case, digits, signs.
 CLASSES = ("abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", "-_+/")
@@ -79,6 +80,23 @@ def _pair_bits() -> bytes:
     return bytes(bits(a, i, b, j) for a, i in signs for b, j in signs)
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with ``value`` computed once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _running(numbers: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Each number combined with all before it, such as running totals.
+
+    Every round doubles how many numbers each place covers, so a text with very
+    many finds takes n log n steps.
+    """
+    return _let(numbers, lambda x: F.aggregate(
+        F.sequence(F.lit(0), F.ceil(F.log2(F.size(x) + 1)).cast("int")), x,
+        lambda sums, k: _let(F.pow(F.lit(2), k).cast("int"), lambda far: F.transform(sums, lambda v, i: F.when(
+            i >= far, combine(v, F.get(sums, i - far))).otherwise(v)))))
+
+
 def _spans(text: Column, pattern: str, kind: str) -> Column:
     """All matches of a pattern as (start, end, kind, value), counted in characters, end exclusive.
 
@@ -86,28 +104,39 @@ def _spans(text: Column, pattern: str, kind: str) -> Column:
     """
     found, gaps = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     value = F.regexp_extract_all(text, F.lit(pattern), F.lit(1)) if kind == "assign" else found
-    steps = F.zip_with(gaps, found, lambda g, m: F.length(g) + F.coalesce(F.length(m), F.lit(0)))
-    parts = F.arrays_zip(found.alias("found"), value.alias("value"))
-    spans = F.transform(parts, lambda p, i: F.struct(
-        (F.aggregate(F.slice(steps, F.lit(1), i + 1), F.lit(0), lambda a, b: a + b)
-         - F.length(p["found"])).alias("start"),
-        F.aggregate(F.slice(steps, F.lit(1), i + 1), F.lit(0), lambda a, b: a + b).alias("end"),
-        F.lit(KINDS.index(kind)).alias("kind"), p["value"].alias("value")))
+    spans = _let(found, lambda found: F.zip_with(
+        F.zip_with(found, value, lambda f, v: F.struct(F.length(f).alias("length"), v.alias("value"))),
+        _running(F.zip_with(F.slice(gaps, F.lit(1), F.size(found)), found, lambda g, m: F.length(g) + F.length(m)),
+                 lambda a, b: a + b),
+        lambda p, end: F.struct((end - p["length"]).alias("start"), end.alias("end"),
+                                F.lit(KINDS.index(kind)).alias("kind"), p["value"].alias("value"))))
     none = F.array().cast("array<struct<start:int,end:int,kind:int,value:string>>")
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
-def _normal_tail(z: Column) -> Column:
-    """P(Z > z) of a standard normal variable, within 1e-7 (Abramowitz and Stegun 26.2.17)."""
-    t = 1 / (1 + 0.2316419 * F.abs(z))
-    series = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
-    tail = F.exp(-z * z / 2) / 2.5066282746310002 * series
-    return F.when(z >= 0, tail).otherwise(1 - tail)
+def _apart(tokens: Column, base: Column) -> Column:
+    """The ``tokens`` that overlap no span of ``base``.
 
+    Sorted together, tokens by their end and base spans by their start, a token
+    overlaps one if any base span before it reaches beyond the token's start.
+    """
+    placed = F.sort_array(F.concat(
+        F.transform(tokens, lambda t: F.struct(t["end"].alias("at"), F.lit(0).alias("reach"), t.alias("token"))),
+        F.transform(base, lambda b: F.struct(b["start"].alias("at"), b["end"].alias("reach"), b.alias("token")))))
+    free = _let(placed, lambda p: F.filter(
+        F.zip_with(p, _running(F.transform(p, lambda x: x["reach"]), F.greatest),
+                   lambda x, reach: F.when((x["reach"] == 0) & (reach <= x["token"]["start"]), x["token"])),
+        lambda t: t.isNotNull()))
+    return F.when((F.size(base) > 0) & (F.size(tokens) > 0), free).otherwise(tokens)
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` computed once."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+def _normal_tail(z: Column) -> Column:
+    """P(Z > z) of a standard normal variable, within 1e-7 (Abramowitz and Stegun 26.2.17)."""
+    def tail(z: Column, t: Column) -> Column:
+        series = t * (0.319381530 + t * (-0.356563782 + t * (1.781477937 + t * (-1.821255978 + t * 1.330274429))))
+        upper = F.exp(-z * z / 2) / 2.5066282746310002 * series
+        return F.when(z >= 0, upper).otherwise(1 - upper)
+    return _let(z, lambda z: _let(1 / (1 + 0.2316419 * F.abs(z)), lambda t: tail(z, t)))
 
 
 def _total(numbers: Column) -> Column:
@@ -145,13 +174,13 @@ def _tests(x: Column, k: Column, squares: Column, m: Column, text_bits: Column)
     # Wilson and Hilferty's cube root turns chi-squared into a normal variable.
     free = k - 1
     z_chi = (F.cbrt((k / n * squares - n) / free) - (1 - 2 / (9 * free))) / F.sqrt(2 / (9 * free))
-    pairs = F.zip_with(F.slice(x, F.lit(1), n - 1), F.slice(x, F.lit(2), n - 1),
-                       lambda a, b: F.struct(a.alias("a"), b.alias("b")))
+    # Each character and the next, with the sums that the runs and the serial test need.
+    pair = lambda test: _total(F.zip_with(F.slice(x, F.lit(1), n - 1), F.slice(x, F.lit(2), n - 1), test))
     high = _total(F.transform(x, lambda v: (v > k / 2).cast("double")))
-    turns = _total(F.transform(pairs, lambda p: ((p["a"] > k / 2) != (p["b"] > k / 2)).cast("double")))
-    both = 2 * high * (n - high)
-    z_runs = F.try_divide(turns - both / n, F.sqrt(both * (both - n) / (n * n * (n - 1.0))))
-    z_serial = F.try_divide(_total(F.transform(pairs, lambda p: (p["a"] - m) * (p["b"] - m))),
+    turns = pair(lambda a, b: ((a > k / 2) != (b > k / 2)).cast("double"))
+    z_runs = _let(2 * _let(high, lambda h: h * (n - h)), lambda both: F.try_divide(
+        turns - both / n, F.sqrt(both * (both - n) / (n * n * (n - 1.0)))))
+    z_serial = F.try_divide(pair(lambda a, b: (a - m) * (b - m)),
                             _total(F.transform(x, lambda v: (v - m) * (v - m)))) * F.sqrt(n)
     two_sided = lambda z: F.coalesce(2 * _normal_tail(F.abs(z)), F.lit(0.0))
     # The best of several alphabets was taken, so the ratio is shared among them.
@@ -171,7 +200,7 @@ def random_limits(docs: DataFrame) -> dict[int, float]:
 
     Benjamini-Hochberg over the tokens of all texts, on a grid of p-values.
     """
-    tokens = (_with_candidates(docs.select("text")).select(F.explode("_tokens.value").alias("value"))
+    tokens = (_with_candidates(docs.select("text")).select(F.explode("secrets.tokens.value").alias("value"))
               .select(randomness(F.col("value")).alias("r")))
     # What fails a randomness test is never found, so it counts as ordinary.
     step = F.when(F.col("r.p_random") >= LEAST_P, F.least(F.floor(-F.log2("r.p_text")), F.lit(STEPS))
@@ -195,39 +224,50 @@ def _limit(length: Column, limits: dict[int, float]) -> Column:
 
 
 def _with_candidates(docs: DataFrame) -> DataFrame:
-    """Add ``_base``, the pattern finds, and ``_tokens``, the long tokens apart from them."""
+    """Add ``secrets``: ``base``, the pattern finds, and ``tokens``, the long tokens apart from them."""
     text = F.coalesce("text", F.lit(""))
     assigned = F.filter(_spans(text, ASSIGN, "assign"), lambda s: F.length(s["value"]) >= 8)
-    df = (docs.withColumn("_base", F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex")))
-          .withColumn("_tokens", _spans(text, TOKEN, "random")))
-    return df.withColumn("_tokens", _let(F.col("_base"), lambda base: F.filter("_tokens", lambda t: ~F.exists(
-        base, lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"])))))
+    base = F.concat(assigned, _spans(text, ACCESS, "access"), _spans(text, HEX, "hex"))
+    return docs.withColumn("secrets", _let(base, lambda base: F.struct(
+        base.alias("base"), _let(_spans(text, TOKEN, "random"), lambda t: _apart(t, base)).alias("tokens"))))
 
 
 def with_secrets(docs: DataFrame, limits: dict[int, float]) -> DataFrame:
     """Add ``secrets``: (``start``, ``end``, ``kind``) of each find by start, then kind as in ``KINDS``.
 
     Positions count characters of ``text``, end exclusive.  Rows and other
-    columns stay; a NULL or empty text has no finds.
+    columns stay, but for one called ``secrets``; a NULL or empty text has no
+    finds.  Bare tokens count from 20 characters on, and never if all digits.
     """
-    df = _with_candidates(docs.drop("secrets"))
-    random = F.filter("_tokens", lambda t: _let(randomness(t["value"]), lambda r: (r["p_random"] >= LEAST_P) & (
-        r["p_text"] <= _limit(r["length"], limits))))
-    df = df.withColumn("_random", F.when(F.size("_tokens") > 0, random).otherwise(F.col("_tokens")))
-    bare = F.transform(F.concat("_base", "_random"), lambda s: F.struct(s["start"], s["kind"], s["end"]))
-    return df.withColumn("secrets", F.transform(F.array_sort(bare), lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))).drop("_base", "_tokens", "_random")
+    random = lambda tokens: F.filter(tokens, lambda t: _let(randomness(t["value"]), lambda r: (
+        r["p_random"] >= LEAST_P) & (r["p_text"] <= _limit(r["length"], limits))))
+    bare = lambda spans: F.transform(spans, lambda s: F.struct(s["start"], s["kind"], s["end"]))
+    return _with_candidates(docs).withColumn("secrets", _let(F.col("secrets"), lambda s: F.transform(
+        F.array_sort(bare(F.concat(s["base"], random(s["tokens"])))), lambda s: F.struct(
+            s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind")))))
 
 
 def redacted(text: Column, secrets: Column, sign: str = "[secret]") -> Column:
     """``text`` with every find replaced by ``sign``; finds that overlap are replaced as one or cut."""
-    reach = lambda i: F.coalesce(F.array_max(F.transform(F.slice(secrets, F.lit(1), i), lambda s: s["end"])), F.lit(0))
-    apart = F.filter(F.transform(secrets, lambda s, i: F.struct(
-        F.greatest(s["start"], reach(i)).alias("start"), s["end"].alias("end"))), lambda s: s["start"] < s["end"])
-    # From the last find to the first, so that earlier positions stay right.
-    return F.when(F.size(secrets) > 0, F.aggregate(
-        F.reverse(apart), text, lambda t, s: F.overlay(t, F.lit(sign), s["start"] + 1, s["end"] - s["start"])
-    )).otherwise(text)
+    def cut(blocks: Column, start: Column, end: Column) -> Column:
+        # Characters of a long text are found from its start, those of a block at once.
+        part = lambda b: F.substring(F.get(blocks, b), F.greatest(start - b * BLOCK, F.lit(0)) + 1,
+                                     F.least(end - b * BLOCK, F.lit(BLOCK)) - F.greatest(start - b * BLOCK, F.lit(0)))
+        first, last = F.floor(start / BLOCK).cast("int"), F.floor((end - 1) / BLOCK).cast("int")
+        return F.when(end > start, F.array_join(F.transform(F.sequence(first, last), part), "")).otherwise("")
+
+    def joined(blocks: Column, reach: Column) -> Column:
+        def piece(s: Column, i: Column) -> Column:
+            before = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            return F.when(s["end"] > before, F.concat(
+                cut(blocks, before, F.greatest(s["start"], before)), F.lit(sign))).otherwise("")
+        return F.concat(F.array_join(F.transform(secrets, piece), ""),
+                        cut(blocks, F.array_max(reach), F.length(text)))
+
+    return F.when(F.size(secrets) > 0, _let(
+        F.regexp_extract_all(text, F.lit(f"(?s).{{1,{BLOCK}}}"), F.lit(0)), lambda blocks: _let(
+            _running(F.transform(secrets, lambda s: s["end"]), F.greatest),
+            lambda reach: joined(blocks, reach)))).otherwise(text)
 
 
 def written(secrets: Column) -> Column:

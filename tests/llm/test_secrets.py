@@ -8,6 +8,7 @@ import os
 import random
 import re
 import string
+import time
 
 from pyspark.sql import functions as F
 
@@ -44,6 +45,38 @@ def test_patterns_match_a_plain_scan(spark):
         assert _scan(row["clean"]) == ""
 
 
+def test_texts_with_very_many_finds(spark):
+    rng = random.Random(8)
+    signs = string.ascii_letters + string.digits
+    token = lambda: "".join(rng.choices(signs, k=40))
+    texts = [" ".join(token() for _ in range(100_000)), " ".join(f"é token={token()}" for _ in range(30_000)),
+             " ".join(f"{token()} secret={token()}" for _ in range(1_000))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string").repartition(3)
+    start = time.monotonic()
+    rows = with_secrets(df, {5: 0.001}).withColumn("clean", redacted(F.col("text"), F.col("secrets"))
+                                                   ).orderBy("doc_id").collect()
+    assert time.monotonic() - start < 120
+    for text, row in zip(texts, rows):
+        base = [s for s in row["secrets"] if s["kind"] < 3]
+        assert ",".join(f"assign:{s['start']}:{s['end']}" for s in base) == _scan(text)
+        clean, at = [], 0
+        for s in row["secrets"]:
+            assert s["start"] >= at  # None overlaps another here.
+            clean += [text[at:s["start"]], "[secret]"]
+            at = s["end"]
+        assert row["clean"] == "".join(clean) + text[at:]
+    assert len(rows[0]["secrets"]) > 90_000 and len(rows[2]["secrets"]) > 1_900
+
+
+def test_tokens_inside_pattern_finds_are_not_found_twice(spark):
+    rng = random.Random(9)
+    token = "".join(rng.choices(string.ascii_letters + string.digits, k=40))
+    texts = [f"secret={token}", f"{token} secret={token} {token}", f"password={token[:9]}/{token}=x {token}"]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    rows = with_secrets(df, {5: 0.001}).orderBy("doc_id").collect()
+    assert [[s["kind"] for s in r["secrets"]] for r in rows] == [[0], [3, 0, 3], [0, 3]]
+
+
 def test_random_tokens_stand_out_from_words(spark):
     rng = random.Random(4)
     signs = string.ascii_letters + string.digits + "+/"
