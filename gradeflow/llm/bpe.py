@@ -18,7 +18,8 @@ import sys
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain
+from heapq import heapify, heappop, heappush
+from itertools import accumulate, chain
 from unicodedata import category
 
 import numpy as np
@@ -30,11 +31,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from gradeflow.llm.stages import schema_with
+from gradeflow.llm.stages import schema_with, stored
 from gradeflow.llm.tables import read
 from gradeflow.session import scratch_path
 
 LEXICON_WORDS = 200_000
+COUNT_STEPS = 16  # Levels of word counts between a number and its double.
 _TOGETHER = 1_000_000  # Characters of text whose new words are looked up at once.
 _REMEMBERED = 300_000  # Words whose ids a worker keeps.
 _SHORT = 31  # Bytes of a word that is merged along with others.
@@ -95,6 +97,8 @@ class Vocabulary:
         order = np.argsort(keys)
         self.pairs, self.pair_ranks = keys[order], np.fromiter(self.ranks.values(), np.int64)[order]
         self.merged = np.array([self.ids[a + b] for a, b in self.ranks], np.int64)
+        self.steps = {(self.ids[a], self.ids[b]): r for (a, b), r in self.ranks.items()}
+        self.merged_ids = self.merged.tolist()
         self.tokens = [b""] * (1 + max([*self.ids.values(), *self.special.values()]))
         for token, i in chain(self.ids.items(), ((t.encode(), i) for t, i in self.special.items())):
             self.tokens[i] = token
@@ -109,22 +113,33 @@ class Vocabulary:
         return [*chain.from_iterable([p] if i % 2 else split_pieces(p) for i, p in enumerate(parts))]
 
     def merge(self, word: bytes) -> tuple[int, ...]:
-        """Ids of one word: the adjacent pair of lowest rank merges first, the leftmost on ties."""
-        ranks, none = self.ranks, len(self.ranks)
-        parts = [word[i:i + 1] for i in range(len(word))]
-        order = [ranks.get(p, none) for p in zip(parts, parts[1:])]
-        while order:
-            low = min(order)
-            if low == none:
-                break
-            i = order.index(low)
-            parts[i:i + 2] = [parts[i] + parts[i + 1]]
-            del order[i]
-            if i:
-                order[i - 1] = ranks.get((parts[i - 1], parts[i]), none)
-            if i < len(order):
-                order[i] = ranks.get((parts[i], parts[i + 1]), none)
-        return tuple(map(self.ids.__getitem__, parts))
+        """Ids of one word: the adjacent pair of lowest rank merges first, the leftmost on ties.
+
+        A heap holds the pairs that may merge, so time grows with n log n.  Pairs
+        that an earlier merge has broken up stay in it and are passed over.
+        """
+        n = len(word)
+        ids = self.byte_ids[np.frombuffer(word, np.uint8)]
+        ranks = self._ranks_of(ids[:-1], ids[1:])
+        at = np.flatnonzero(ranks < self.no_rank)
+        heap = (ranks[at] * n + at).tolist()
+        heapify(heap)
+        ids, following, before = ids.tolist(), list(range(1, n + 1)), list(range(-1, n - 1))
+        steps, merged = self.steps, self.merged_ids
+        while heap:
+            rank, i = divmod(heappop(heap), n)
+            j = following[i]
+            if j == n or steps.get((ids[i], ids[j])) != rank:
+                continue
+            after = following[j]
+            ids[i], ids[j], following[i] = merged[rank], -1, after
+            if after < n:
+                before[after] = i
+                if (r := steps.get((ids[i], ids[after]))) is not None:
+                    heappush(heap, r * n + i)
+            if (left := before[i]) >= 0 and (r := steps.get((ids[left], ids[i]))) is not None:
+                heappush(heap, r * n + left)
+        return tuple([t for t in ids if t >= 0])
 
     def merge_all(self, words: list[bytes]) -> list[tuple[int, ...]]:
         """``merge`` of many words; short ones of about equal length take each step together."""
@@ -285,12 +300,23 @@ def _lexicon(name: str) -> Lexicon:
 
 
 def _frequent_words(docs: DataFrame, keep: int) -> list[str]:
-    """The ``keep`` most frequent words of all texts, split roughly at signs and spaces."""
+    """The most frequent words of all texts, ``keep`` at most, split roughly at signs and spaces.
+
+    Words are cut off at a count, found from how many words have about each
+    count, so that no task has to sort them.  Words seen once are left out.
+    """
     signs = "\t\n\r.,;:!?()[]{}\"*#$%&|"
     plain = F.translate("text", signs, " " * len(signs))
     words = docs.select(F.explode(F.split(plain, " ")).alias("word")).where("word <> ''")
-    top = words.groupBy("word").count().orderBy(F.desc("count"), "word").limit(keep)
-    return [r["word"] for r in top.toArrow().to_pylist()]
+    counted = stored(words.groupBy("word").count().where("count > 1")
+                     .withColumn("level", F.floor(F.log2("count") * COUNT_STEPS).cast("int")), "words")
+    # Some 60 times COUNT_STEPS levels at most.
+    levels = dict(counted.groupBy("level").count().collect())
+    heads = list(zip(sorted(levels, reverse=True), accumulate(levels[k] for k in sorted(levels, reverse=True))))
+    least = min((level for level, n in heads if n <= keep), default=None)
+    if least is None:
+        return []
+    return [r["word"] for r in counted.where(F.col("level") >= least).select("word").toArrow().to_pylist()]
 
 
 def _share_file(spark: SparkSession, data: bytes, label: str) -> str:

@@ -3,11 +3,13 @@
 import hashlib
 import os
 import random
+import time
 
 import pytest
 from tokenizers import Tokenizer
 
-from gradeflow.llm.bpe import Coder, Lexicon, Vocabulary, compile_lexicon, decode, document_tokens, encode
+from gradeflow.llm.bpe import (Coder, Lexicon, Vocabulary, _frequent_words, compile_lexicon, decode, document_tokens,
+                               encode)
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 # Made-up texts with rare signs, special tokens, mixed white space and recent letters.
@@ -53,6 +55,27 @@ def test_merges_take_the_lowest_rank_first():
     assert vocabulary.merge_all(words) == [vocabulary.merge(w) for w in words]
 
 
+def test_very_long_words():
+    with open(PATH, encoding="utf-8") as file:
+        vocabulary = Vocabulary(file.read())
+    library = Tokenizer.from_file(PATH)
+    rng = random.Random(7)
+    for letters in ["x", "theringandéß", "ab"]:
+        word = "".join(rng.choices(letters, k=20_000))
+        assert list(vocabulary.merge(word.encode())) == library.encode(word, add_special_tokens=False).ids
+    start = time.monotonic()
+    word = "".join(rng.choices("theringand", k=1_000_000)).encode()
+    assert b"".join(vocabulary.tokens[i] for i in vocabulary.merge(word)) == word
+    assert time.monotonic() - start < 30
+
+
+def test_lexicon_holds_the_most_frequent_words(spark):
+    texts = ["common " * 40 + "usual " * 20, "usual " * 9 + "seldom " * 3 + "once"]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [set(_frequent_words(df, n)) for n in (0, 1, 2, 9)] == [
+        set(), {"common"}, {"common", "usual"}, {"common", "usual", "seldom"}]
+
+
 def test_digests_of_documents(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     library = Tokenizer.from_file(PATH)
