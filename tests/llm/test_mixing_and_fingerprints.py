@@ -4,9 +4,10 @@ import hashlib
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from gradeflow.llm.fingerprints import document_fingerprints
-from gradeflow.llm.mixing import document_mix, mixing_plan
+from gradeflow.llm.mixing import document_mix, mixing_plan, with_copies
 from gradeflow.llm.tables import read
 
 
@@ -26,6 +27,31 @@ def _reshare(sizes):
             left -= target[n]
 
 
+def test_documents_are_drawn_by_their_own_chances(spark):
+    """Drawn shares over many seeds meet the chances, which long documents have more of."""
+    rows = [(i, "a", 3 if i % 2 else 255, "extra") for i in range(400)]
+    df = spark.createDataFrame(rows, "doc_id long, source string, size long, target string")
+    taken = {3: 0, 255: 0}
+    for seed in range(4):
+        plan = mixing_plan(df, share=1.3, seed=seed)
+        chosen = with_copies(df, plan, F.col("size"), seed)
+        for r in chosen.where("copies = 2").groupBy("size").count().collect():
+            taken[r["size"]] += r["count"] / 800
+        mix = plan.first()
+    # Weights are log2(3 + 1) = 2 and log2(255 + 1) = 8, and expected words meet the target.
+    assert mix.scale * (3 * 2 + 255 * 8) * 200 == pytest.approx(0.3 * 258 * 200, rel=1e-6)
+    assert taken[3] == pytest.approx(2 * mix.scale, abs=0.04)
+    assert taken[255] == pytest.approx(8 * mix.scale, abs=0.02)
+
+
+def test_mix_of_odd_tables(spark):
+    shape = "doc_id long, source string, size long"
+    assert mixing_plan(spark.createDataFrame([], shape)).count() == 0
+    df = spark.createDataFrame([(1, "a", 0), (None, None, 5), (2, "b", 1), (2, "b", 1), (3, "b", 9000)], shape)
+    rows = with_copies(df, mixing_plan(df), F.col("size")).collect()
+    assert len(rows) == 5 and all(0 <= r.copies <= 2 for r in rows)
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_mix(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
