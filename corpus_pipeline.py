@@ -42,9 +42,8 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take each document as often as its source's target asks; repeats are repeated rows."""
     sizes = stored(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    mixed = with_copies(docs.withColumn("size", word_count("text")), mixing_plan(sizes), "size")
-    return (mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-            .select(docs.columns))
+    mixed = with_copies(docs, mixing_plan(sizes), word_count("text")).where("copies > 0")
+    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
