@@ -2,7 +2,8 @@
 
 Each task first contracts its own edges to a spanning forest, then alternating
 large-star and small-star steps (Kiveris et al., 2014) point every node at the
-smallest node of its component.  No step gathers a component in one task.
+smallest node of its component.  Edges meet at their smallest node, so those of a
+very large component rely on adaptive splitting of skewed joins.
 """
 
 from __future__ import annotations
