@@ -26,6 +26,8 @@ TABLES = 56
 PROJECTIONS = 12
 STEP = 1.5
 BLOCK = 2_000  # Vectors of a bucket compared in one task at a time, with as many others.
+SHORT = 32  # Buckets up to this size are compared together, larger ones each by itself.
+BUCKET = ["label", "size", "table", "code", "low", "high"]
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:
@@ -59,31 +61,74 @@ def _add_codes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [*batch.schema.names, "codes"])
 
 
+def _close(x: np.ndarray, run: np.ndarray, least: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row pairs of a cosine of ``least`` or more, both in one run of equal numbers in ``run``."""
+    starts = np.flatnonzero(np.diff(run, prepend=run[0] - 1))
+    sizes = np.diff(starts, append=len(run))
+    short = np.repeat(sizes <= SHORT, sizes)
+    # Short runs are compared all at once: each row with the next, the next but one, and so on.
+    for step in range(1, min(SHORT, len(run))):
+        rows = np.flatnonzero(short[:-step] & (run[:-step] == run[step:]))
+        for part in range(0, len(rows), 10_000):
+            a = rows[part:part + 10_000]
+            a = a[np.einsum("ij,ij->i", x[a], x[a + step]) >= least]
+            yield a, a + step
+    for first, size in zip(starts[sizes > SHORT], sizes[sizes > SHORT]):
+        members = x[first:first + size]
+        for start in range(0, size, 256):
+            rows, others = np.nonzero(members[start:start + 256] @ members.T >= least)
+            keep = rows + start < others
+            yield rows[keep] + start + first, others[keep] + first
+
+
+def _links(group: pd.DataFrame, least: float) -> pd.DataFrame:
+    """Links of each vector within its buckets; ``group`` holds whole buckets, one after the other."""
+    x, codes = _unit(np.stack(group["embedding"])), np.stack(group["codes"])
+    ids, copies, block, table = (group[c].to_numpy() for c in ("cls", "copies", "block", "table"))
+    inside = (group["low"] == group["high"]).to_numpy()
+    forest, links = Forest(len(x)), np.zeros(len(x), np.int64)
+    for rows, others in _close(x, group["run"].to_numpy(), least):
+        keep = inside[rows] | (block[rows] != block[others])
+        rows, others = rows[keep], others[keep]
+        # A pair counts in the first table in which it meets.
+        for part in range(0, len(rows), 100_000):
+            a, b = rows[part:part + 100_000], others[part:part + 100_000]
+            new = (codes[a] == codes[b]).argmax(1) == table[a]
+            a, b = a[new], b[new]
+            np.add.at(links, a, copies[b])
+            np.add.at(links, b, copies[a])
+            for i, j in zip(a.tolist(), b.tolist()):
+                forest.union(i, j)
+    linked = np.flatnonzero(links)
+    root = ids[[forest.find(i) for i in linked.tolist()]]
+    return pd.DataFrame({"a": ids[linked], "b": root, "links": links[linked]})
+
+
 def _compare(least: float):
-    def run(group: pd.DataFrame) -> pd.DataFrame:
-        x, codes = _unit(np.stack(group["embedding"])), np.stack(group["codes"])
-        ids, copies, block = (group[c].to_numpy() for c in ("cls", "copies", "block"))
-        table = int(group["table"].iloc[0])
-        across = group["low"].iloc[0] != group["high"].iloc[0]
-        forest, links = Forest(len(x)), np.zeros(len(x), np.int64)
-        for start in range(0, len(x), 256):
-            rows, others = np.nonzero(x[start:start + 256] @ x.T >= least)
-            rows += start
-            keep = rows < others
-            if across:
-                keep &= block[rows] != block[others]
-            rows, others = rows[keep], others[keep]
-            # A pair counts in the first table in which it meets.
-            for part in range(0, len(rows), 100_000):
-                a, b = rows[part:part + 100_000], others[part:part + 100_000]
-                new = ~(codes[a, :table] == codes[b, :table]).any(1)
-                a, b = a[new], b[new]
-                np.add.at(links, a, copies[b])
-                np.add.at(links, b, copies[a])
-                for i, j in zip(a.tolist(), b.tolist()):
-                    forest.union(i, j)
-        root = ids[[forest.find(i) for i in range(len(x))]]
-        return pd.DataFrame({"a": ids, "b": root, "links": links})[links > 0]
+    """Compare the vectors of each bucket; rows come sorted by bucket, and many small buckets are taken at once."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        waiting = []
+        for batch in batches:
+            if not len(batch):
+                continue
+            # The last bucket of a batch may go on in the next one.
+            keys = batch[BUCKET]
+            changes = np.flatnonzero((keys != keys.shift()).any(axis=1).to_numpy()[1:]) + 1
+            if waiting and not keys.iloc[0].equals(waiting[-1][BUCKET].iloc[-1]):
+                yield from whole(waiting)
+                waiting = []
+            if len(changes):
+                yield from whole([*waiting, batch.iloc[:changes[-1]]])
+                waiting, batch = [], batch.iloc[changes[-1]:]
+            waiting.append(batch)
+        if waiting:
+            yield from whole(waiting)
+
+    def whole(parts: list[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        rows = pd.concat(parts, ignore_index=True)
+        rows["run"] = (rows[BUCKET] != rows[BUCKET].shift()).any(axis=1).cumsum()
+        for _, group in rows.groupby("size"):
+            yield _links(group, least)
     return run
 
 
@@ -120,7 +165,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93) -> DataFrame:
                .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
                .select("cls", *bucket, "block", "low", "high")
                .join(coded.select("cls", "copies", "embedding", "codes"), "cls"))
-    links = stored(members.groupBy(*bucket, "low", "high").applyInPandas(
+    links = stored(members.repartition(*BUCKET).sortWithinPartitions(*BUCKET).mapInPandas(
         _compare(least), "a bigint, b bigint, links bigint"), "links")
     found = components(links)
     counts = links.groupBy("a").agg(F.sum("links").alias("links"))

@@ -5,6 +5,7 @@ import os
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from gradeflow.llm import embeddings
@@ -58,3 +59,18 @@ def test_all_embeddings(spark, data_dir):
     rows = [tuple(r) for r in spark.read.parquet(f"{root}/embeddings.parquet").select(
         "vec_id", "embedding", "label").collect()]
     assert sorted(map(tuple, embedding_components(spark, root).collect())) == _brute(rows, 0.93)
+
+
+def test_buckets_cut_by_batches_keep_their_links():
+    # Made-up vectors in 3,000 buckets of three, which batches of 1,000 rows cut anywhere.
+    rng = np.random.default_rng(3)
+    n = 9_000
+    bucket = np.arange(n) // 3
+    vectors = np.repeat(rng.normal(size=(n // 3, 8)), 3, axis=0) + rng.normal(size=(n, 8)) * 0.001
+    rows = pd.DataFrame({"cls": np.arange(n), "copies": 1, "block": 0, "label": 0, "size": 8, "table": 0, "code": bucket,
+                         "low": 0, "high": 0, "embedding": list(vectors), "codes": [np.array([b]) for b in bucket]})
+    batches = (rows.iloc[i:i + 1_000] for i in range(0, n, 1_000))
+    found = pd.concat(embeddings._compare(0.93)(batches)).sort_values("a")
+    assert found["a"].tolist() == list(range(n))
+    assert found["b"].tolist() == (bucket * 3).tolist()
+    assert (found["links"] == 2).all()
