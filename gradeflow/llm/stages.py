@@ -1,18 +1,13 @@
-"""Writing intermediate tables to the shared folder, so lost executors cost no recomputation."""
+"""Schemas of intermediate tables, and writing them to the shared folder, so lost executors cost no recomputation."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from gradeflow.session import scratch_path
+from gradeflow.session import stored
 
-
-def stored(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` once as Parquet under ``spark.checkpoint.dir`` and read it back."""
-    path = scratch_path(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+__all__ = ["schema_with", "stored"]
 
 
 def schema_with(df: DataFrame, added: str) -> StructType:

@@ -1,6 +1,7 @@
 """Plan properties: filters reach the Parquet scan and batch jobs stay inside the JVM."""
 
 import os
+import re
 
 import pytest
 
@@ -32,3 +33,8 @@ def test_batch_grading_uses_no_python_evaluation(spark, data_dir, fn):
 def test_top_k_uses_window_group_limit(spark, data_dir):
     plan = _plan(grading.trim_episodes(spark, os.path.join(data_dir, "sf0.001")))
     assert plan.count("WindowGroupLimit") >= 2
+
+
+def test_verdicts_read_result_cells_once(spark, data_dir):
+    plan = grading.match_results(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Relation ?\[attempt_id#\d+L?,pos#", plan)) == 1
