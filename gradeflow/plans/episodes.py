@@ -276,11 +276,11 @@ def build_prompts(spark: SparkSession, root: str) -> DataFrame:
 def next_step_prompts(spark: SparkSession, root: str, out_path: str | None = None) -> DataFrame:
     """Prompts for the next step of every unfinished episode; written to ``out_path`` if given."""
     g = grading(spark, root)
-    state = ep.episode_state(g.resolved, g.kept).where(~F.col("done"))
-    last = (_kept_with_feedback(g)
-            .join(ep.episode_rollup(g.kept).select("episode_id", F.col("steps").alias("_n")),
-                  "episode_id")
-            .where(F.col("step_number") == F.col("_n"))
+    kept = _kept_once(g)
+    state = ep.episode_state(g.resolved, kept).where(~F.col("done"))
+    last = (kept.join(state.select("episode_id", "step_number"), ["episode_id", "step_number"], "left_semi")
+            .select("episode_id", "attempt_id", "query", "exec_error"))
+    last = (last.join(render_feedback(last, g.t.result_cells), "attempt_id", "left")
             .select("episode_id", F.col("query").alias("last_query"),
                     F.col("feedback").alias("last_execution_result")))
     eps = (state.join(g.resolved.select("episode_id", "model", "task_id"), "episode_id")
