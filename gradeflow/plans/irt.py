@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from gradeflow.plans.episodes import _summary
 from gradeflow.plans.grading import grading
+from gradeflow.session import stored
 
 
 def fit_ability_difficulty(observations: DataFrame, model: str = "model", task: str = "task_name",
@@ -26,6 +27,8 @@ def fit_ability_difficulty(observations: DataFrame, model: str = "model", task:
     """Fit the scale; returns kind ('model' or 'task'), name, value and n (observations)."""
     cells = (observations.groupBy(model, task, F.col(label).cast("double").alias("label"))
              .agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    # The fit reads these few rows many times, the observations only once.
+    cells = stored(cells, "fit")
     total = cells.agg(F.sum("weight")).first()[0] or 0.0
     model_idx = StringIndexer(inputCol=model, outputCol="_m", stringOrderType="alphabetAsc").fit(cells)
     task_idx = StringIndexer(inputCol=task, outputCol="_t", stringOrderType="alphabetAsc").fit(cells)
@@ -44,10 +47,9 @@ def fit_ability_difficulty(observations: DataFrame, model: str = "model", task:
         [("model", m, float(coef[i])) for i, m in enumerate(models)]
         + [("task", t, -float(coef[len(models) + j])) for j, t in enumerate(tasks)],
         "kind string, name string, value double")
-    counts = (observations.groupBy(F.lit("model").alias("kind"), F.col(model).alias("name"))
-              .agg(F.count(F.lit(1)).alias("n"))
-              .unionByName(observations.groupBy(F.lit("task").alias("kind"), F.col(task).alias("name"))
-                           .agg(F.count(F.lit(1)).alias("n"))))
+    n = F.sum("weight").cast("bigint").alias("n")
+    counts = (cells.groupBy(F.lit("model").alias("kind"), F.col(model).alias("name")).agg(n)
+              .unionByName(cells.groupBy(F.lit("task").alias("kind"), F.col(task).alias("name")).agg(n)))
     return params.join(counts, ["kind", "name"], "inner")
 
 
