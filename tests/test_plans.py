@@ -38,3 +38,10 @@ def test_top_k_uses_window_group_limit(spark, data_dir):
 def test_verdicts_read_result_cells_once(spark, data_dir):
     plan = grading.match_results(spark, os.path.join(data_dir, "sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Relation ?\[attempt_id#\d+L?,pos#", plan)) == 1
+
+
+def test_next_prompts_render_one_result_an_episode(spark, data_dir, monkeypatch):
+    render, rendered = episodes.render_feedback, []
+    monkeypatch.setattr(episodes, "render_feedback", lambda a, cells: rendered.append(a) or render(a, cells))
+    prompts = episodes.next_step_prompts(spark, os.path.join(data_dir, "sf0.001"))
+    assert 0 < rendered[0].count() <= prompts.count()
