@@ -47,3 +47,13 @@ def test_fit_matches_newton_optimum(spark):
     for key, value in want.items():
         assert abs(got[key][0] - value) <= max(0.001, 0.01 * abs(value)), (key, got[key], value)
     assert got[("model", "m0")][1] == sum(1 for o in obs if o[0] == "m0")
+
+
+def test_result_does_not_read_the_observations_again(spark, scratch):
+    path = f"{scratch}/observations"
+    rows = [("a", "t1", True), ("a", "t2", False), ("b", "t1", True), ("b", "t1", False)]
+    spark.createDataFrame(rows, "model string, task_name string, solved boolean").write.parquet(path)
+    fitted = fit_ability_difficulty(spark.read.parquet(path))
+    assert not [f for f in fitted.inputFiles() if path in f]
+    assert {(r["kind"], r["name"]): r["n"] for r in fitted.collect()} == {
+        ("model", "a"): 2, ("model", "b"): 2, ("task", "t1"): 3, ("task", "t2"): 1}
