@@ -16,7 +16,7 @@ from gradeflow.operators.episodes import resolve_tasks
 from gradeflow.operators.ordering import number_rows
 from gradeflow.plans.grading import Grading
 from gradeflow.sources.schemas import column_names
-from gradeflow.session import scratch_path
+from gradeflow.session import scratch_path, stored
 from gradeflow.sources.tables import Tables
 from gradeflow.streaming.state_store import CANDIDATE_COLUMNS, EpisodeStateStore
 
@@ -153,10 +153,10 @@ def upsert_episode_state(spark: SparkSession, root: str, out_path: str | None =
     """Merge attempts into the stored episode-state table, one UTC day of logging at a time.
 
     With ``days`` (ISO dates), only attempts logged on those days are scored
-    and merged; otherwise every day of the log is, in order.  Each merge
-    recomputes only the episodes in that day's batch (see
-    ``EpisodeStateStore``), and merging a day again changes nothing.  Returns
-    the state after the last day.
+    and merged; otherwise every day of the log is, in order.  Each day becomes a
+    version of its own, which recomputes only the episodes in that day's batch;
+    all days are merged in one job (see ``EpisodeStateStore``), and merging a
+    day again changes nothing.  Returns the state after the last day.
     """
     t = Tables(spark, root)
     resolved = resolve_tasks(t.episodes, t.repair_tasks).checkpoint(eager=True)
@@ -164,11 +164,13 @@ def upsert_episode_state(spark: SparkSession, root: str, out_path: str | None =
     if days:
         attempts = attempts.where(on_days(utc_day("logged_at"), days))
     g = Grading(Tables(spark, root, overrides={"attempts": attempts}), resolved=resolved, scoped_cells=bool(days))
-    scored = (g.scored.withColumn("_day", utc_day("logged_at"))
-              .select("_day", *CANDIDATE_COLUMNS).checkpoint(eager=True))
+    scored = g.scored.select(utc_day("logged_at").alias("_day"), *CANDIDATE_COLUMNS)
+    scored = stored(scored.where("_day IS NOT NULL"), "scored")
     batches = [r["_day"] for r in scored.select("_day").distinct().orderBy("_day").collect()]
     store = EpisodeStateStore(spark, out_path or scratch_path(spark, "episode-state"), resolved)
-    latest = store.latest()
-    for version, day in enumerate(batches, start=0 if latest is None else latest + 1):
-        store.apply(scored.where(F.col("_day") == F.lit(day)).drop("_day"), version)
+    if batches:
+        latest = store.latest()
+        start = 0 if latest is None else latest + 1
+        version = (F.array_position(F.lit(batches), F.col("_day")) + (start - 1)).cast("int")
+        store.apply_all(scored.withColumn("v", version), [*range(start, start + len(batches))])
     return store.state()

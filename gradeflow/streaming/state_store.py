@@ -11,6 +11,8 @@ attempts per episode.  Applying a batch:
 3. writes both as version ``v``, which holds the touched episodes alone, so a
    merge writes no more than its batch asks for.
 
+Many batches, such as the days of a log, are merged in one job (``apply_all``).
+
 An episode's newest row is its state.  Every ``SNAPSHOT_EVERY``-th version holds
 all episodes, which bounds how many versions a reader opens.
 
@@ -47,10 +49,14 @@ class EpisodeStateStore:
         self.path = path.rstrip("/")
         self.resolved = resolved.select("episode_id", "task_name", "difficulty")
 
+    def _folder(self, name: str) -> tuple:
+        """A Hadoop path below the store and its file system."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{name}")
+        return path, path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
     def _versions(self) -> list[int]:
         jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(f"{self.path}/candidates")
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        hadoop_path, fs = self._folder("candidates")
         if not fs.exists(hadoop_path):
             return []
         found = []
@@ -87,17 +93,49 @@ class EpisodeStateStore:
 
     def apply(self, scored: DataFrame, version: int) -> None:
         """Merge one batch of scored attempts (one row per attempt) as ``version``."""
-        batch = scored.select(*CANDIDATE_COLUMNS).persist()
-        merged = batch
-        if earlier := self._needed(below=version):
-            stored = self._read("candidates", earlier).drop("v")
-            if version % SNAPSHOT_EVERY:
-                stored = stored.join(batch.select("episode_id").distinct(), "episode_id", "left_semi")
-            merged = batch.unionByName(stored)
-        first = top_per_group(merged.dropDuplicates(["attempt_id"]), ["episode_id"],
-                              ["seq", "submitted_at", "attempt_id"], ep.MAX_STEPS, name="_r").drop("_r")
-        state = ep.episode_state(self.resolved.join(first, "episode_id", "left_semi"), ep.trim_episodes(first))
-        # The candidates folder is written last: its success marker commits the version.
-        state.select(*STATE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/state/v={version}")
-        first.select(*CANDIDATE_COLUMNS).write.mode("overwrite").parquet(f"{self.path}/candidates/v={version}")
+        batch = scored.select(F.lit(version).alias("v"), *CANDIDATE_COLUMNS).persist()
+        self.apply_all(batch, [version])
         batch.unpersist()
+
+    def apply_all(self, scored: DataFrame, versions: list[int]) -> None:
+        """Merge several batches in the order of their ``versions``; the column ``v`` names a row's batch.
+
+        What an episode holds after one batch depends on its own attempts up to
+        that batch alone, so all versions are worked out side by side.  Each gets
+        the rows that merging the batches one after another would give it.
+        """
+        order = ["seq", "submitted_at", "attempt_id"]
+        batches = scored.select("v", *CANDIDATE_COLUMNS)
+        full = [v for v in versions if v % SNAPSHOT_EVERY == 0]
+        arrived = batches
+        if earlier := self._needed(below=min(versions)):
+            stored = self._read("candidates", earlier).withColumn("v", F.lit(-1))
+            if not full:
+                stored = stored.join(batches.select("episode_id").distinct(), "episode_id", "left_semi")
+            # An attempt that is stored already counts from then on.
+            arrived = top_per_group(batches.unionByName(stored), ["attempt_id"], ["v"], 1, name="_r").drop("_r")
+        arrived = top_per_group(arrived, ["episode_id", "v"], order, ep.MAX_STEPS, name="_r").drop("_r")
+        merged = batches.select("episode_id", F.col("v").alias("_at"))
+        if full:
+            seen = arrived.groupBy("episode_id").agg(F.min("v").alias("_since"))
+            merged = merged.union(seen.select("episode_id", F.explode(F.filter(F.lit(full), lambda v: v >= F.col("_since")))))
+        first = top_per_group(arrived.join(merged.distinct(), "episode_id").where("v <= _at"),
+                              ["episode_id", "_at"], order, ep.MAX_STEPS, name="_r")
+        self._write("candidates", first.select(*CANDIDATE_COLUMNS, F.col("_at").alias("v")), versions)
+        first = self._read("candidates", versions)
+        key = ("episode_id", "v")
+        touched = self.resolved.join(first.select(*key).distinct(), "episode_id")
+        state = ep.episode_state(touched, ep.trim_episodes(first, by=key), by=key)
+        self._write("state", state.select(*STATE_COLUMNS, "v"), versions)
+        # A version counts once its marker stands, so the markers come last and in order.
+        for v in sorted(versions):
+            path, fs = self._folder(f"candidates/v={v}/_SUCCESS")
+            fs.create(path).close()
+
+    def _write(self, kind: str, rows: DataFrame, versions: list[int]) -> None:
+        """Replace the folders of the versions in ``rows``; a large version is split over several tasks."""
+        (rows.hint("rebalance", F.col("v")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("v").parquet(f"{self.path}/{kind}"))
+        for v in versions:  # One without rows has a folder as well.
+            path, fs = self._folder(f"{kind}/v={v}")
+            fs.mkdirs(path)

@@ -2,8 +2,10 @@
 
 import datetime as dt
 import os
+from functools import reduce
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gradeflow.plans import episodes, jobs
@@ -71,6 +73,25 @@ def test_state_store_reads_across_full_versions(spark, scratch, monkeypatch):
         (0, 2, "q4"), (1, 1, "q1"), (2, 1, "q2"), (3, 1, "q3")]
 
 
+def test_batches_merged_at_once_equal_batches_merged_in_turn(spark, scratch, monkeypatch):
+    monkeypatch.setattr(state_store, "SNAPSHOT_EVERY", 3)
+    t = dt.datetime(2026, 1, 1)
+    resolved = spark.createDataFrame([(i, f"t{i}", "easy") for i in range(5)],
+                                     "episode_id bigint, task_name string, difficulty string")
+    # Later batches bring smaller seqs, more than five steps, exact matches and, last, an attempt sent before.
+    batches = [[(10 * v + k, (v * k) % 5, 9 - v + k, t, f"q{v}{k}", float(v == 4 and k == 1), 0.1 * k) for k in range(7)]
+               for v in range(8)] + [[(13, 3, 11, t, "q13", 0.0, 0.1 * 3)]]
+    turns, once = (EpisodeStateStore(spark, os.path.join(scratch, name), resolved) for name in ("turns", "once"))
+    for version, batch in enumerate(batches):
+        turns.apply(_scored(spark, batch), version)
+    for part in (range(0, 2), range(2, 9)):
+        rows = [_scored(spark, batches[v]).withColumn("v", F.lit(v)) for v in part]
+        once.apply_all(reduce(DataFrame.unionByName, rows), [*part])
+    for kind in ("candidates", "state"):
+        assert _rows(spark.read.parquet(f"{once.path}/{kind}")) == _rows(spark.read.parquet(f"{turns.path}/{kind}"))
+    assert _rows(once.state()) == _rows(turns.state())
+
+
 def _few_days(spark, data_dir, scratch):
     """The attempts logged on four busy days, with the tables they need; returns (root, days)."""
     source, root = os.path.join(data_dir, "sf0.001"), os.path.join(scratch, "tables")
