@@ -6,8 +6,9 @@ import random
 import numpy as np
 import pytest
 
+from gradeflow.operators import alignment
 from gradeflow.operators.alignment import diff_rows, longest_alignment
-from gradeflow.operators.compare import compare_results, row_counts
+from gradeflow.operators.compare import compare_results, named_cells, row_counts, with_cell_keys
 from gradeflow.plans import grading
 from tests.test_compare import CASES, CELLS, one
 
@@ -59,6 +60,32 @@ def test_cell_rule_and_shifted_rows(spark):
     assert got[51] == got[52] == (0, 1, 1, [1], [1])
 
 
+def test_results_of_one_task_are_aligned_together(spark, monkeypatch):
+    rng = random.Random(4)
+    expected = [one("int", i=k % 3, pos=k, rid=7) for k in range(1, 7)]
+    actual = [one("int", i=rng.randrange(3), pos=k, rid=i) for i in range(40) for k in range(1, 2 + i % 9)]
+    keyed = [with_cell_keys(named_cells(spark.createDataFrame(rows, CELLS), "id")).toPandas()
+             .rename(columns={"id": "attempt_id"}) for rows in (actual, expected)]
+    for at_once in (10 ** 6, 20, 0):
+        monkeypatch.setattr(alignment, "CELLS_AT_ONCE", at_once)
+        got = alignment._align(*keyed).set_index("attempt_id")
+        assert list(got.index) == list(range(40))
+        for i in range(40):
+            fits = np.array([[a[6] == e[6] for e in expected] for a in actual if a[0] == i])
+            assert got.n_common[i] == _most_pairs(fits) == 6 - len(got.missing[i]) == len(fits) - len(got.extra[i])
+
+
+def test_results_without_rows_on_one_side(spark):
+    cells = spark.createDataFrame([one("int", i=k, pos=k, rid=1) for k in (1, 2)], CELLS)
+    golden = spark.createDataFrame([one("int", i=k, pos=k, rid=8) for k in (1, 2, 3)], CELLS).withColumnRenamed("id", "task_id")
+    executed = spark.createDataFrame([(1, 9), (2, 8), (3, 9)], "attempt_id long, task_id long")
+    cells = cells.withColumnRenamed("id", "attempt_id")
+    counts = row_counts(executed, cells, golden)
+    got = diff_rows(counts, compare_results(counts, cells, golden)[1], cells, golden).collect()
+    assert sorted((r.attempt_id, r.n_common, r.missing, r.extra) for r in got) == [
+        (1, 0, [], [1, 2]), (2, 0, [1, 2, 3], []), (3, 0, [], [])]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_all_results(spark, data_dir, folder):
     root = os.path.join(data_dir, folder)
