@@ -48,7 +48,8 @@ def descend(nodes: DataFrame, seeds: DataFrame, node: str = "id", parent: str =
         frontier = level.select(F.col("_node").alias("_parent"), "root_id",
                                 *(["chain"] if with_chain else []))
         depth += 1
-        nxt = edges.join(frontier, "_parent", "inner")
+        # A level may hold most nodes; broadcasting it would bring all of them to the driver.
+        nxt = edges.join(frontier.hint("merge"), "_parent", "inner")
         cols = [F.col("_child").alias("_node"), F.lit(depth).alias("depth"), "root_id"]
         if with_chain:
             cols.append(F.concat(F.array(F.col("_parent")), F.col("chain")).alias("chain"))

@@ -69,6 +69,22 @@ def test_pointer_jumping_equals_level_walk(spark):
         assert jump == walk
 
 
+def test_level_walk_broadcasts_no_level(spark, monkeypatch):
+    nodes, plans = _forest(spark), []
+    checkpoint = type(nodes).checkpoint
+
+    def noted(df, eager=True):
+        kept = checkpoint(df, eager)
+        # Only a plan that has run shows the joins chosen by size.
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return kept
+
+    monkeypatch.setattr(type(nodes), "checkpoint", noted)
+    h.depths(nodes, with_chain=True)
+    joins = [plan for plan in plans if "Join" in plan]
+    assert joins and not any("Broadcast" in plan for plan in joins)
+
+
 def test_hierarchy_depth_limit_raises(spark):
     with pytest.raises(h.DepthLimitExceeded):
         h.depths(_forest(spark), max_depth=2)
