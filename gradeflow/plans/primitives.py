@@ -165,6 +165,9 @@ def recursive_query(spark: SparkSession, root: str) -> DataFrame:
     # The depth and size of a recursion are the data's.
     session.conf.set("spark.sql.cteRecursionLevelLimit", "-1")
     session.conf.set("spark.sql.cteRecursionRowLimit", "-1")
+    # Every step joins employees again; broadcast, they would come to the driver once a step.
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.autoBroadcastJoinThreshold", "-1")
     read_table(session, root, "employees").createOrReplaceTempView("employees")
     return session.sql("""
         WITH RECURSIVE walk(emp_id, depth) AS (

@@ -11,6 +11,7 @@ from gradeflow.operators import hierarchy as h
 from gradeflow.operators.ordering import number_rows
 from gradeflow.operators.responses import normalize, runner_summaries
 from gradeflow.operators.sketches import frequent_items
+from gradeflow.plans import primitives
 
 
 def test_number_rows_matches_brute_force_with_a_hot_group(spark):
@@ -85,6 +86,15 @@ def test_level_walk_broadcasts_no_level(spark, monkeypatch):
     assert joins and not any("Broadcast" in plan for plan in joins)
 
 
+def test_recursion_broadcasts_no_step(spark, scratch):
+    rows = [(1, None), (2, 1), (3, 2)]
+    (spark.createDataFrame(rows, "emp_id bigint, manager_id bigint").write.parquet(f"{scratch}/employees.parquet"))
+    walk = primitives.recursive_query(spark, scratch)
+    for setting in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold"):
+        assert walk.sparkSession.conf.get(setting) == "-1"
+    assert sorted(map(tuple, walk.collect())) == [(1, 0), (2, 1), (3, 2)]
+
+
 def test_hierarchy_depth_limit_raises(spark):
     with pytest.raises(h.DepthLimitExceeded):
         h.depths(_forest(spark), max_depth=2)
