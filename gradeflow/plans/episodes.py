@@ -217,22 +217,18 @@ def _kept_once(g: Grading) -> DataFrame:
                                 "submitted_at", "query", "exec_error", "exact_match", "reward", "done"), "kept")
 
 
-def _kept_with_feedback(g: Grading) -> DataFrame:
-    kept = g.kept
-    ids = kept.select("attempt_id")
-    cells = g.t.result_cells.join(ids, "attempt_id", "left_semi")
-    feedback = render_feedback(kept.select("attempt_id", "exec_error"), cells)
-    return kept.join(feedback, "attempt_id", "left")
-
-
 def _task_text(g: Grading) -> DataFrame:
     return g.t.repair_tasks.select(
         "task_id", "schema_sql", F.col("seed_sql").alias("sample_data"), "broken_query", "objective")
 
 
 def observations(g: Grading) -> DataFrame:
-    kept = ep.with_previous_step(_kept_with_feedback(g),
-                                 ["query", "feedback", "reward", "exec_error"])
+    kept = ep.with_previous_step(_kept_once(g), ["attempt_id", "query", "reward", "exec_error"])
+    # Only a step with a later one has its result shown, so no other is rendered or moved.
+    shown = kept.where("prev_attempt_id IS NOT NULL").select(
+        F.col("prev_attempt_id").alias("attempt_id"), F.col("prev_exec_error").alias("exec_error"))
+    feedback = render_feedback(shown, g.t.result_cells).toDF("prev_attempt_id", "prev_feedback")
+    kept = kept.join(feedback, "prev_attempt_id", "left")
     kept = kept.join(_task_text(g), "task_id", "left")
     return kept.select(
         "attempt_id", "episode_id", "task_name", "difficulty", "schema_sql", "sample_data",

@@ -45,3 +45,16 @@ def test_next_prompts_render_one_result_an_episode(spark, data_dir, monkeypatch)
     monkeypatch.setattr(episodes, "render_feedback", lambda a, cells: rendered.append(a) or render(a, cells))
     prompts = episodes.next_step_prompts(spark, os.path.join(data_dir, "sf0.001"))
     assert 0 < rendered[0].count() <= prompts.count()
+
+
+def _shown_only(spark, root, monkeypatch, report):
+    """Run ``report`` and check that it renders just the results that a later step was shown."""
+    render, rendered = episodes.render_feedback, []
+    monkeypatch.setattr(episodes, "render_feedback", lambda a, cells: rendered.append(a) or render(a, cells))
+    rows, kept = report(spark, root), grading.trim_episodes(spark, root)
+    assert rendered[0].count() == kept.where("step_number > 1").count() > 0
+    assert rows.count() == kept.count()
+
+
+def test_prompts_render_only_shown_results(spark, data_dir, monkeypatch):
+    _shown_only(spark, os.path.join(data_dir, "sf0.001"), monkeypatch, episodes.build_prompts)
