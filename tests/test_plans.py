@@ -58,3 +58,7 @@ def _shown_only(spark, root, monkeypatch, report):
 
 def test_prompts_render_only_shown_results(spark, data_dir, monkeypatch):
     _shown_only(spark, os.path.join(data_dir, "sf0.001"), monkeypatch, episodes.build_prompts)
+
+
+def test_observations_render_only_shown_results(spark, data_dir, monkeypatch):
+    _shown_only(spark, os.path.join(data_dir, "sf0.001"), monkeypatch, episodes.build_observations)
