@@ -146,3 +146,13 @@ def test_episode_state_survives_restart_and_late_steps(spark, data_dir, scratch)
     assert _rows(before) != expected
     _write(attempts.where("seq = 1 OR attempt_id % 3 = 0"), source, 3)
     assert _rows(streams.stream_episode_state(spark, root, source + "/*", store, ckpt)) == expected
+
+
+def test_batches_are_kept_while_they_are_graded(spark, data_dir, scratch, monkeypatch):
+    root, kept, grade = os.path.join(data_dir, "sf0.001"), [], streams.batch_grading
+    monkeypatch.setattr(streams, "batch_grading", lambda *args: kept.append(args[2].is_cached) or grade(*args))
+    source, out = os.path.join(scratch, "source"), os.path.join(scratch, "out")
+    _write(read_table(spark, root, "attempts").limit(50), source, 1)
+    streams.stream_score_attempts(spark, root, source + "/*", out, os.path.join(scratch, "ckpt"))
+    streams.stream_episode_state(spark, root, source + "/*", out + "-state", os.path.join(scratch, "ckpt-state"))
+    assert kept == [True, True]
