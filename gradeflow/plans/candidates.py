@@ -5,7 +5,9 @@ is planned there and executed as its own distributed job; results never pass
 through the driver.  A text must parse by itself and wrapped as a subquery, so
 commands (DDL, DML, several statements) fail to parse instead of running.  Every output column is
 computed before a run counts as executed (a count alone would prune columns
-and hide their errors).  A run is cancelled by job tag after its time limit.
+and hide their errors).  Several texts run at once, so that cores which one
+leaves idle serve the others.  A run is cancelled by job tag after its time
+limit, of which it uses up only its share while others run beside it.
 
 A result's row order is the order the query produced: the output is tagged
 with its partition id and row index, checkpointed, and shifted by
@@ -19,8 +21,11 @@ from __future__ import annotations
 import threading
 import time
 import uuid
+from collections.abc import Callable, Iterable
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.errors import ParseException, PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -36,12 +41,15 @@ from gradeflow.session import checkpoint_dir
 # Outcome of running one text.
 OK, PARSE_ERROR, ANALYSIS_ERROR, EXECUTION_ERROR, TIMEOUT = (
     "ok", "parse_error", "analysis_error", "execution_error", "timeout")
+TEXTS_AT_ONCE = 4
 
 
 def table_session(spark: SparkSession, root: str, names: list[str]) -> SparkSession:
     """A new session whose temp views are the named tables; other sessions do not see them."""
     isolated = spark.newSession()
     isolated.conf.set("spark.sql.session.timeZone", spark.conf.get("spark.sql.session.timeZone"))
+    # Spark first looks up each row's group in a small map, in vain once there are more groups than it holds.
+    isolated.conf.set("spark.sql.codegen.aggregate.map.twolevel.enabled", "false")
     for name in names:
         read_table(isolated, root, name).createOrReplaceTempView(name)
     return isolated
@@ -74,9 +82,21 @@ def positioned(df: DataFrame) -> DataFrame:
     return out.select(pos.alias("pos"), *places).toDF("pos", *df.columns)
 
 
-def run_query(session: SparkSession, text: str, timeout_s: float = 120.0
-              ) -> tuple[DataFrame | None, str, str | None]:
-    """Run ``text`` in ``session``: (positioned result, outcome, error message)."""
+def _end_at_limit(done: threading.Event, expired: threading.Event, running: set[str], timeout_s: float,
+                  cancel: Callable[[], None]) -> None:
+    """Cancel a run that isn't done after ``timeout_s`` seconds, shared evenly among the ``running`` ones."""
+    used, last = 0.0, time.monotonic()
+    while not done.wait(min(1.0, timeout_s)):
+        now = time.monotonic()
+        used, last = used + (now - last) / max(len(running), 1), now
+        if used >= timeout_s:
+            # Again each second, since a query may be between two of its jobs.
+            expired.set()
+            cancel()
+
+
+def _plan(session: SparkSession, text: str) -> tuple[DataFrame | None, str, str | None]:
+    """Parse and analyse ``text`` without running it: (query, outcome, error message)."""
     if not text or not text.strip():
         return None, PARSE_ERROR, "empty query"
     try:
@@ -86,25 +106,43 @@ def run_query(session: SparkSession, text: str, timeout_s: float = 120.0
     except PySparkException as exc:
         kind = PARSE_ERROR if isinstance(exc, ParseException) else ANALYSIS_ERROR
         return None, kind, error_text(exc)
+    return df, OK, None
+
+
+def _execute(df: DataFrame, timeout_s: float, running: set[str]) -> tuple[DataFrame | None, str, str | None]:
+    """Run a planned query: (positioned result, outcome, error message).
+
+    Calls that run at the same time pass one ``running`` set, which holds their job tags.
+    """
     tag = f"run-{uuid.uuid4().hex}"
-    context = session.sparkContext
+    context = df.sparkSession.sparkContext
+    done, expired = threading.Event(), threading.Event()
     # A session's own tags don't reach the jobs of a checkpoint; the context's do.
-    timer = threading.Timer(timeout_s, lambda: context.cancelJobsWithTag(tag))
+    limit = threading.Thread(target=_end_at_limit, daemon=True, args=(
+        done, expired, running, timeout_s, lambda: context.cancelJobsWithTag(tag)))
     context.addJobTag(tag)
-    started = time.monotonic()
-    timer.start()
+    running.add(tag)
+    limit.start()
     try:
         result = positioned(df)
     except Exception as exc:
-        if time.monotonic() - started >= timeout_s:
+        if expired.is_set():
             return None, TIMEOUT, f"cancelled after {timeout_s:g} seconds"
         return None, EXECUTION_ERROR, error_text(exc)
     finally:
-        timer.cancel()
+        done.set()
+        running.discard(tag)
         context.removeJobTag(tag)
     return result, OK, None
 
 
+def run_query(session: SparkSession, text: str, timeout_s: float = 120.0
+              ) -> tuple[DataFrame | None, str, str | None]:
+    """Run ``text`` in ``session``: (positioned result, outcome, error message)."""
+    df, status, error = _plan(session, text)
+    return (None, status, error) if df is None else _execute(df, timeout_s, set())
+
+
 def error_text(exc: Exception) -> str:
     """The whole message of the underlying error (the JVM cause when there is one)."""
     java = getattr(exc, "java_exception", None)
@@ -160,19 +198,42 @@ def _submitted(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(rows.groupBy("sql_text").agg(F.min("candidate_id").alias("text_id")), "sql_text")
 
 
+def _at_once(session: SparkSession, function: Callable, items: Iterable) -> list:
+    """``function`` of each item, in order, ``TEXTS_AT_ONCE`` at a time."""
+    with ThreadPoolExecutor(TEXTS_AT_ONCE) as pool:
+        # Wrapped for each item, since calls with the same wrapper would share their job tags.
+        calls = [pool.submit(inheritable_thread_target(session)(function), item) for item in items]
+        return [call.result() for call in calls]
+
+
 def _run_each(session: SparkSession, texts: DataFrame, timeout_s: float) -> dict[int, tuple]:
-    """Run each distinct text once, as a distributed job of its own: text id -> ``run_query`` outcome."""
+    """Run each distinct text once, as a distributed job of its own: text id -> outcome as of ``run_query``.
+
+    Spark may serve the jobs of other texts first, so a text that reached its
+    limit beside others is run again alone before it counts as timed out.
+    """
     distinct = texts.select("text_id", "sql_text").distinct().orderBy("text_id").collect()
-    return {r["text_id"]: run_query(session, r["sql_text"], timeout_s) for r in distinct}
+    # Planned in order before any runs: error messages hold column numbers, which Spark hands out as it plans.
+    outcomes = {r["text_id"]: _plan(session, r["sql_text"]) for r in distinct}
+    planned = {i: df for i, (df, _, _) in outcomes.items() if df is not None}
+    checkpoint_dir(session)
+    running: set[str] = set()
+    outcomes.update(zip(planned, _at_once(session, lambda df: _execute(df, timeout_s, running), planned.values())))
+    if len(planned) > 1:
+        for i, df in planned.items():
+            if outcomes[i][1] == TIMEOUT:
+                outcomes[i] = _execute(df, timeout_s, set())
+    return outcomes
 
 
 def run_submitted_queries(spark: SparkSession, root: str, timeout_s: float = 120.0) -> DataFrame:
     """Outcome of every submitted text: status, error message, and the rows and columns it returned."""
     texts = _submitted(spark, root)
-    outcomes = _run_each(table_session(spark, root, list(BUSINESS_DDL) + list(GRADING_DDL)), texts, timeout_s)
-    rows = [(i, status, error, None if result is None else result.count(),
-             None if result is None else len(result.columns) - 1)
-            for i, (result, status, error) in outcomes.items()]
+    session = table_session(spark, root, list(BUSINESS_DDL) + list(GRADING_DDL))
+    outcomes = _run_each(session, texts, timeout_s)
+    counts = _at_once(session, lambda outcome: None if outcome[0] is None else outcome[0].count(), outcomes.values())
+    rows = [(i, status, error, n_rows, None if result is None else len(result.columns) - 1)
+            for (i, (result, status, error)), n_rows in zip(outcomes.items(), counts)]
     runs = spark.createDataFrame(
         rows, "text_id bigint, status string, error string, n_rows bigint, n_columns int")
     return texts.join(runs, "text_id").select("candidate_id", "status", "error", "n_rows", "n_columns")

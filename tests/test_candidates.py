@@ -1,8 +1,10 @@
 """Running submitted SQL: outcomes become data, and results keep their order as positions."""
 
 import os
+import threading
 import time
 
+from gradeflow.plans import candidates
 from gradeflow.plans.candidates import (ANALYSIS_ERROR, EXECUTION_ERROR, OK, PARSE_ERROR, TIMEOUT,
                                         grade_submitted_queries, run_query, run_submitted_queries, table_session,
                                         to_cells)
@@ -75,3 +77,39 @@ def test_runaway_query_ends_at_its_limit(spark, data_dir):
     assert (result, status) == (None, TIMEOUT) and "1 second" in error
     assert time.monotonic() - started < 60
     assert run_query(session, "SELECT COUNT(*) AS n FROM employees")[1] == OK
+
+
+def test_submitted_texts_run_side_by_side(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "SELECT 1 AS a"), (2, "SELECT 2 AS b")], "text_id bigint, sql_text string")
+    both = threading.Barrier(2)
+    # Each run waits until the other one has begun.
+    monkeypatch.setattr(candidates, "_execute", lambda df, *_: (both.wait(timeout=60) >= 0, OK, df.columns))
+    assert candidates._run_each(spark, texts, 60) == {1: (True, OK, ["a"]), 2: (True, OK, ["b"])}
+
+
+def test_time_limit_is_shared_and_ends_only_the_runaway_text(spark, data_dir):
+    ended, running = threading.Event(), {"one", "two", "three"}
+    started = time.monotonic()
+    candidates._end_at_limit(ended, threading.Event(), running, 0.5, ended.set)
+    assert 1.5 <= time.monotonic() - started < 10
+    session = table_session(spark, os.path.join(data_dir, "sf0.001"), ["employees"])
+    # Made up to run far beyond the limit: every combination of four employees.
+    endless = "SELECT SUM(a.salary * b.salary / (c.salary + d.salary)) AS s FROM " + ", ".join(
+        f"employees {name}" for name in "abcd")
+    texts = spark.createDataFrame([(1, endless), (2, "SELECT COUNT(*) AS n FROM employees"), (3, "SELECT 1 AS a")],
+                                  "text_id bigint, sql_text string")
+    outcomes = candidates._run_each(session, texts, 5)
+    assert {i: status for i, (_, status, _) in outcomes.items()} == {1: TIMEOUT, 2: OK, 3: OK}
+
+
+def test_text_that_timed_out_beside_others_is_run_again_alone(spark, monkeypatch):
+    texts = spark.createDataFrame([(1, "SELECT 1 AS a"), (2, "SELECT 2 AS b")], "text_id bigint, sql_text string")
+    seen = []
+
+    def busy(df, timeout_s, running):
+        seen.append(df.columns[0])
+        return None, TIMEOUT if seen.count("a") == 1 and df.columns == ["a"] else OK, None
+
+    monkeypatch.setattr(candidates, "_execute", busy)
+    assert candidates._run_each(spark, texts, 60) == {1: (None, OK, None), 2: (None, OK, None)}
+    assert sorted(seen) == ["a", "a", "b"]
